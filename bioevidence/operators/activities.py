@@ -1,8 +1,9 @@
 """Activity selection and the silver layer.
 
 Selection keeps the IC50/nM records of the panel targets and tags each with its panel name
-and position.  The panel is a small fixed table, so it is broadcast (after a size check) and
-the hot target does not skew a shuffle.  The silver layer reads the numbers, drops unusable
+and position.  The panel is a small fixed table: the planner broadcasts it (its size is
+checked against ``spark.sql.autoBroadcastJoinThreshold`` from the file statistics), so the
+activities are never shuffled for the join and the hot target cannot skew one.  The silver layer reads the numbers, drops unusable
 rows and grades the rest by potency; it keeps ``panel_pos`` and ``activity_id`` beside the
 published columns so that order-dependent rollups have a total order to follow.
 """
@@ -24,7 +25,6 @@ from ..schemas import (
     TIER_VERY_HIGH,
     VERY_HIGH_MIN,
 )
-from .joins import broadcast_if_small
 
 # Columns silver carries beyond the published eight: the row order of each molecule.
 ORDER_COLUMNS = ["panel_pos", "activity_id"]
@@ -47,7 +47,7 @@ def select_panel(activities: DataFrame, panel: DataFrame) -> DataFrame:
 
     Every activities column is kept; repeated rows stay.
     """
-    tags = broadcast_if_small(panel_with_ids(panel))
+    tags = panel_with_ids(panel)
     return activities.where(is_selected_measurement()).join(tags, "target_chembl_id", "inner")
 
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from ..operators import activities as A
 from ..operators import molecules as M
 from ..operators import target_stats as S
-from ..operators.joins import broadcast_if_small
 from ..operators.quantiles import exact_median
 from ..schemas import ACTIVITY_COLUMNS, DEFAULT_GENE
 from ..session import run_dir, shared_root
@@ -445,7 +444,7 @@ def activity_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = Tables(spark, folder)
     tags = A.panel_with_ids(t.panel_targets).select("target_chembl_id", F.lit(True).alias("_panel"))
-    tagged = t.activities.join(broadcast_if_small(tags), "target_chembl_id", "left")
+    tagged = t.activities.join(tags, "target_chembl_id", "left")
     selected = F.coalesce(F.col("_panel"), F.lit(False)) & F.coalesce(A.is_selected_measurement(), F.lit(False))
     flow = tagged.agg(
         F.count(F.lit(1)).alias("landed"),

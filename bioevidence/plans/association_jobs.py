@@ -18,7 +18,6 @@ from ..functions import lenient_number, round_exact
 from ..operators import activities as A
 from ..operators import associations as AS
 from ..operators import drugs as D
-from ..operators.joins import broadcast_if_small
 from ..schemas import CATEGORY_GENETIC, DEFAULT_DISEASE, TIER_VERY_HIGH
 from ..session import run_dir
 from ..sources.responses import association_occurrences, association_page_status, drug_records, drug_response_status
@@ -278,9 +277,15 @@ def current_associations(spark: SparkSession, folder: str) -> DataFrame:
     return AS.latest(occurrences(spark, folder))
 
 
-def require_usable(assoc: DataFrame, requested: DataFrame) -> None:
-    """Fail when a requested disease has no usable association page."""
-    missing = requested.select("disease_id").join(assoc.select("disease_id"), "disease_id", "left_anti").first()
+def require_usable(pages: DataFrame, requested: DataFrame) -> None:
+    """Fail when a requested disease has no usable association page.
+
+    Only the page headers are read (the disease id of each page), not the associations.
+    """
+    usable = pages.where(F.col("payload.data.disease").isNotNull()).select(
+        F.col("payload.data.disease.id").alias("disease_id")
+    )
+    missing = requested.select("disease_id").join(usable, "disease_id", "left_anti").first()
     if missing is not None:
         raise LookupError(f"no usable association page for disease {missing['disease_id']}")
 
@@ -293,10 +298,9 @@ def _requested(spark: SparkSession, folder: str, diseases: list[str] | None) ->
 
 
 def _ranked_input(spark: SparkSession, folder: str, diseases: list[str] | None) -> DataFrame:
-    assoc = current_associations(spark, folder)
     requested = _requested(spark, folder, diseases)
-    require_usable(assoc, requested)
-    return assoc.join(broadcast_if_small(requested), "disease_id", "left_semi")
+    require_usable(Tables(spark, folder).association_pages, requested)
+    return current_associations(spark, folder).join(requested, "disease_id", "left_semi")
 
 
 def flatten_associations(spark: SparkSession, folder: str) -> DataFrame:
@@ -503,14 +507,13 @@ def classified_target_potency(spark: SparkSession, folder: str) -> DataFrame:
     """Each classified top target's IC50/nM measurements through the target dictionary.
 
     Measurements are aggregated once per gene id (a gene may map to several target ids);
-    the dictionary, restricted to the landscape's genes, is broadcast after a size check.
+    the dictionary is first restricted to the landscape's genes, so the side joined to the
+    activities is small and the planner broadcasts it.
     """
     t = Tables(spark, folder)
     land = _landscape(spark, folder)
     genes = land.select(F.col("target_id").alias("ensembl_id")).distinct()
-    mapping = broadcast_if_small(
-        t.targets.select("target_chembl_id", "ensembl_id").join(genes, "ensembl_id", "left_semi")
-    )
+    mapping = t.targets.select("target_chembl_id", "ensembl_id").join(genes, "ensembl_id", "left_semi")
     p = lenient_number("pchembl_value")
     measured = (
         t.activities.where(A.is_selected_measurement() & F.col("molecule_chembl_id").isNotNull() & (p > 0))
