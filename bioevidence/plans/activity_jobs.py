@@ -308,7 +308,8 @@ def extract_panel_activities(spark: SparkSession, folder: str, out: str | None =
 
     The datasets share one table partitioned by ``diana_objetivo`` and are written with
     dynamic partition overwrite: a panel name with rows replaces its dataset, one without
-    rows leaves its earlier dataset untouched, and a rerun gives the same datasets.
+    rows leaves its earlier dataset untouched, and a rerun gives the same datasets.  Logs
+    the row count of every dataset in the raw folder.
     """
     t = Tables(spark, folder)
     path = out or f"{shared_root(spark)}/raw_activities"
@@ -319,11 +320,11 @@ def extract_panel_activities(spark: SparkSession, folder: str, out: str | None =
         .partitionBy("diana_objetivo")
         .parquet(path)
     )
-    landed = spark.read.parquet(path)
-    written = rows.groupBy("diana_objetivo").count().collect()
-    log.info("raw rows per panel name: %s", {r["diana_objetivo"]: r["count"] for r in written})
-    names = [r["diana_objetivo"] for r in written]
-    return landed.where(F.col("diana_objetivo").isin(names)).select(*ACTIVITY_COLUMNS, "diana_objetivo")
+    landed = spark.read.parquet(path).groupBy("diana_objetivo").count().collect()
+    log.info("raw rows per panel name: %s", {r["diana_objetivo"]: r["count"] for r in landed})
+    # The raw folder is shared and rewritten by later runs, so the result is the selection
+    # itself (over the immutable landed tables), not a listing of that folder.
+    return rows
 
 
 def gold_activity_summary(spark: SparkSession, folder: str, table: str = "moleculas_alzheimer") -> DataFrame:
