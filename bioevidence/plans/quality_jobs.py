@@ -8,7 +8,7 @@ Spark merges map-side; a seeded sample gives a quick, reproducible look at silve
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,7 +139,7 @@ def stratified_activity_sample(spark: SparkSession, folder: str, fraction: float
 def silver_incremental_merge(
     spark: SparkSession, folder: str, cut: str = "2026-01-01 00:00:00", out: str | None = None
 ) -> DataFrame:
-    """Build silver from the records landed before ``cut`` (UTC), then merge the later ones.
+    """Build silver from the records landed before ``cut`` (UTC wall clock), then merge the later ones.
 
     The silver table is partitioned by landing batch; merging a batch overwrites only that
     batch's partition (dynamic partition overwrite, committed as one job), so repeating a
@@ -147,7 +147,7 @@ def silver_incremental_merge(
     """
     t = Tables(spark, folder)
     path = out or run_dir(spark, "silver_incremental")
-    cut_at = F.lit(datetime.fromisoformat(cut).replace(tzinfo=timezone.utc))
+    cut_at = F.lit(datetime.fromisoformat(cut).isoformat(sep=" ")).cast("timestamp_ntz")
     before = F.col("extracted_at") < cut_at
     merge_batch(A.silver(t.activities.where(before), t.panel_targets), path, "before_cut")
     merge_batch(A.silver(t.activities.where(~before | before.isNull()), t.panel_targets), path, "after_cut")

@@ -1,8 +1,9 @@
 """Declared schemas, labels and default parameters of the evidence tables.
 
 The schemas describe the landed tables as they arrive (bioactivity records with numbers as
-text, nested API responses).  Declaring them lets streaming reads and CSV scans skip
-inference and keeps column types stable from one landing to the next.
+text, nested API responses).  Landing and fetch times are UTC wall-clock times without a
+zone (``TIMESTAMP_NTZ``), so no session time zone ever shifts them.  Declaring the schemas
+lets streaming reads skip inference and keeps column types stable between landings.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ ACTIVITY = T.StructType(
         T.StructField("src_id", T.IntegerType()),
         T.StructField("ligand_efficiency", LIGAND_EFFICIENCY),
         T.StructField("activity_properties", T.ArrayType(T.StringType())),
-        T.StructField("extracted_at", T.TimestampType()),
+        T.StructField("extracted_at", T.TimestampNTZType()),
     ]
 )
 
@@ -73,7 +74,7 @@ ASSOCIATION_PAGE = T.StructType(
         T.StructField("request_disease_id", T.StringType()),
         T.StructField("page_index", T.IntegerType()),
         T.StructField("page_size", T.IntegerType()),
-        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
         T.StructField(
             "payload",
             T.StructType(
@@ -141,7 +142,7 @@ DRUG_RESPONSE = T.StructType(
     [
         T.StructField("response_id", T.LongType()),
         T.StructField("request_target_id", T.StringType()),
-        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
         T.StructField(
             "payload",
             T.StructType(

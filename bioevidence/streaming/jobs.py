@@ -24,6 +24,18 @@ from .upserts import batch_writer, current_rows
 DAY_LATENESS = "46 days"
 
 
+def utc_instant(wall_clock: str) -> F.Column:
+    """The instant of a UTC wall-clock time (``TIMESTAMP_NTZ``), whatever the session time zone.
+
+    Event-time watermarks need an instant; a plain cast would read the wall clock in the
+    session's zone instead of UTC.
+    """
+    c = F.col(wall_clock)
+    return F.make_timestamp(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.date_part(F.lit("SECOND"), c), F.lit("UTC")
+    )
+
+
 def start_silver_stream(
     spark: SparkSession, source: str, panel: DataFrame, sink: str, checkpoint: str,
     max_files_per_trigger: int | None = None, available_now: bool = True,
@@ -71,14 +83,15 @@ def start_daily_counts_stream(
 ) -> StreamingQuery:
     """Keep landed-record counts per (UTC day of ``extracted_at``, target) current in ``table``.
 
-    Days are one-day tumbling windows, which start at UTC midnight; the watermark keeps each
-    day open for ``lateness`` after the latest landing time seen, then drops its state.
+    Days are one-day tumbling windows over the landing instant, which start at UTC midnight;
+    the watermark keeps each day open for ``lateness`` after the latest landing time seen,
+    then drops its state.
     """
-    rows = activity_stream(spark, source, max_files_per_trigger)
+    rows = activity_stream(spark, source, max_files_per_trigger).withColumn("_landed", utc_instant("extracted_at"))
     p = lenient_number("pchembl_value")
     counts = (
-        rows.withWatermark("extracted_at", lateness)
-        .groupBy(F.window("extracted_at", "1 day").alias("w"), "target_chembl_id")
+        rows.withWatermark("_landed", lateness)
+        .groupBy(F.window("_landed", "1 day").alias("w"), "target_chembl_id")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_if(F.coalesce(A.is_selected_measurement(), F.lit(False))).alias("n_ic50_nm"),
