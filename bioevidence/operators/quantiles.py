@@ -2,23 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 
-def exact_median(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+
+def exact_median(df: DataFrame, keys: list[str], value: str, partitions: int | None = None) -> DataFrame:
     """Exact median of ``value`` per group; with an even count, the mean of the two middle values.
 
-    Values are first counted per (group, value), which Spark combines map-side, so the
-    shuffle carries distinct values rather than rows; the weighted ``percentile`` then
-    interpolates halfway between the two middle values of an even count.  Nulls are ignored.
+    Distributed rank selection: the non-null values are range-partitioned on (group, value),
+    so a group holding a large share of the rows is spread over many tasks, and the
+    partition ids follow value order.  Counting rows per (partition, group) gives each
+    partition's rank offset within its group (a table of at most partitions × groups
+    rows); a row number inside the partition plus that offset is the row's exact rank.
+    Only the one or two middle rows of each group are kept.  No task ever holds more than
+    one range partition, whatever the skew.
     """
-    counted = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_n"))
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
+    ranged = cut_lineage(
+        vals.repartitionByRange(n_parts, *[F.col(k) for k in keys], F.col("_v")).withColumn(
+            "_pid", F.spark_partition_id()
+        )
+    )
+    counts = ranged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        "_pid",
+        *keys,
+        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"),
+        F.sum("_c").over(Window.partitionBy(*keys)).alias("_n"),
     )
-    return counted.groupBy(*keys).agg(F.percentile(F.col(value), F.lit(0.5), F.col("_n")).alias("median"))
+    local = ranged.withColumn("_lr", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy("_v")))
+    ranked = local.join(offsets, ["_pid", *keys]).withColumn("_r", F.col("_off") + F.col("_lr"))
+    n = F.col("_n")
+    middle = (F.col("_r") == F.floor((n + 1) / 2)) | (F.col("_r") == F.floor(n / 2) + 1)
+    return ranked.where(middle).groupBy(*keys).agg(F.avg("_v").alias("median"))
 
 
 def approx_quantiles(

@@ -104,3 +104,22 @@ def test_sample_is_reproducible_sub_multiset_with_bounded_size(spark, folder):
     for d, n in per.items():
         fn = 0.05 * n
         assert fn - 4 * math.sqrt(fn) - 1 <= got[d] <= fn + 4 * math.sqrt(fn) + 1
+
+
+def test_exact_median_with_a_hot_group_ties_and_both_parities(spark):
+    import random
+    import statistics
+
+    from bioevidence.operators.quantiles import exact_median
+
+    rng = random.Random(5)
+    rows = [("hot", float(rng.randint(0, 500))) for _ in range(20001)]
+    rows += [("even", v) for v in (1.0, 2.0, 2.0, 9.0)]
+    rows += [("one", 4.5), ("nulls", None), ("nulls", 3.0), ("nulls", 7.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r[0]: r[1] for r in exact_median(df, ["g"], "v", partitions=16).collect()}
+    want = {}
+    for g, v in rows:
+        if v is not None:
+            want.setdefault(g, []).append(v)
+    assert got == {g: statistics.median(vs) for g, vs in want.items()}
