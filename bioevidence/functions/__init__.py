@@ -1,7 +1,7 @@
 """Column functions: number reading, score maps, exact rounding and text defaults."""
 
 from .numbers import lenient_number, lenient_year, plain_decimal, strict_number, trim_blanks
-from .scores import entries_last_wins, entries_to_map, round_exact, score_of
+from .scores import entries_last_wins, entries_to_map, round_exact, score_map_from_text, score_of
 from .text import default_if_blank, default_if_null, first_label
 
 __all__ = [
@@ -14,6 +14,7 @@ __all__ = [
     "lenient_year",
     "plain_decimal",
     "round_exact",
+    "score_map_from_text",
     "score_of",
     "strict_number",
     "trim_blanks",

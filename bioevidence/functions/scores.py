@@ -71,3 +71,12 @@ def entries_to_map(entries: Column | str) -> Column:
 def score_of(scores: Column | str, key: str) -> Column:
     """Score of ``key`` in an id-to-score map, 0.0 when absent or null."""
     return F.coalesce(F.try_element_at(_col(scores), F.lit(key)), F.lit(0.0))
+
+
+def score_map_from_text(text: Column | str) -> Column:
+    """Parse an id-to-score map written as text: JSON, or the single-quoted literal form.
+
+    ``{"a": 0.5}`` and ``{'a': 0.5}`` both parse; text that is not such a map (for example a
+    bare ``None`` among the values) gives null for the whole value.
+    """
+    return F.from_json(_col(text), "map<string,double>", {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})

@@ -148,11 +148,15 @@ def category_counts(land: DataFrame) -> DataFrame:
     )
 
 
-def evidence_matrix(assoc: DataFrame) -> DataFrame:
-    """Per (disease, datatype): associations carrying it, mean and best datatype score."""
+def evidence_matrix(assoc: DataFrame, scores: str = "datatype_scores", name: str = "datatype") -> DataFrame:
+    """Per (disease, evidence id): associations carrying it, mean and best score.
+
+    ``scores`` picks the map (``datatype_scores`` or ``datasource_scores``) and ``name`` the
+    output column of the evidence id.
+    """
     return (
-        assoc.select("disease_id", F.explode("datatype_scores").alias("datatype", "s"))
-        .groupBy("disease_id", "datatype")
+        assoc.select("disease_id", F.explode(scores).alias(name, "s"))
+        .groupBy("disease_id", name)
         .agg(F.count(F.lit(1)).alias("n_targets"), F.avg("s").alias("mean_score"), F.max("s").alias("max_score"))
     )
 

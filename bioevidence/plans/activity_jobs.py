@@ -254,6 +254,15 @@ FROM ({SELECTED_SQL}) sel
 GROUP BY diana_objetivo
 """
 
+TARGET_SELECTIVITY_PROFILE_SQL = f"""
+WITH pt AS (SELECT id_farmaco, diana_objetivo, avg(pchembl) AS m FROM ({SILVER_ACTIVITIES_SQL}) s GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY id_farmaco ORDER BY m DESC, diana_objetivo) AS rk,
+             count(*) OVER (PARTITION BY id_farmaco) AS n FROM pt)
+SELECT a.id_farmaco, a.n AS n_targets, a.diana_objetivo AS best_target, a.m AS best_mean_pchembl,
+       b.diana_objetivo AS second_target, b.m AS second_mean_pchembl, a.m - b.m AS selectivity_gap
+FROM r a JOIN r b ON a.id_farmaco = b.id_farmaco AND a.rk = 1 AND b.rk = 2
+"""
+
 RESOLVE_GENE_TARGETS_SQL = """
 SELECT lower(gene_symbol) AS gene_key, min(target_chembl_id) AS target_chembl_id, count(*) AS n_matches
 FROM targets WHERE gene_symbol IS NOT NULL GROUP BY 1
@@ -474,6 +483,11 @@ def activity_validity_flags(spark: SparkSession, folder: str) -> DataFrame:
     return A.validity_flags(A.select_panel(t.activities, t.panel_targets))
 
 
+def target_selectivity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Molecules on two or more panel targets: best and second-best target by mean pChEMBL, and the gap."""
+    return M.selectivity(_silver_rows(spark, folder))
+
+
 def resolve_gene_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Every gene symbol, ignoring case, resolved to its smallest target id."""
     t = Tables(spark, folder)

@@ -157,6 +157,13 @@ FROM (SELECT disease_id, unnest(map_keys(datatype_scores)) AS k, unnest(map_valu
 GROUP BY ALL
 """
 
+ASSOCIATION_DATASOURCE_MATRIX_SQL = f"""
+SELECT disease_id, k AS datasource, count(*) AS n_targets, avg(v) AS mean_score, max(v) AS max_score
+FROM (SELECT disease_id, unnest(map_keys(datasource_scores)) AS k, unnest(map_values(datasource_scores)) AS v
+      FROM ({LATEST_ASSOCIATIONS_SQL}) l) x
+GROUP BY ALL
+"""
+
 DISEASE_TARGET_COUNTS_SQL = f"""
 SELECT d.disease_id, d.name, d.therapeutic_area,
        count(l.target_id) AS n_targets, count(*) FILTER (WHERE l.score >= 0.5) AS n_strong,
@@ -395,6 +402,11 @@ def association_evidence_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return AS.evidence_matrix(current_associations(spark, folder))
 
 
+def association_datasource_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per disease and evidence datasource: current associations carrying it, mean and best score."""
+    return AS.evidence_matrix(current_associations(spark, folder), "datasource_scores", "datasource")
+
+
 def disease_target_counts(spark: SparkSession, folder: str, strong: float = 0.5) -> DataFrame:
     """Per listed disease: current associated targets, strong ones and the best score."""
     t = Tables(spark, folder)

@@ -151,3 +151,15 @@ def test_functions_behave_the_same_with_ansi_on_and_off(spark):
 def test_round_exact_rejects_bad_places():
     with pytest.raises(ValueError):
         round_exact(F.lit(1.0), 16)
+
+
+def test_score_map_text_round_trip_and_single_quotes(spark):
+    from bioevidence.functions import score_map_from_text
+
+    df = spark.createDataFrame([({"literature": 0.25, "known_drug": 1.0},)], "m map<string,double>")
+    back = df.select(score_map_from_text(F.to_json("m"))).first()[0]
+    assert back == {"literature": 0.25, "known_drug": 1.0}
+    texts = _one_column(spark, ["{'literature': 0.5, 'animal_model': 0.1}", "{'a': None}", "not a map"])
+    got = [r[0] for r in texts.select(score_map_from_text("v")).collect()]
+    assert got[0] == {"literature": 0.5, "animal_model": 0.1}
+    assert got[1] is None and got[2] is None
