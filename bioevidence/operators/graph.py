@@ -25,8 +25,22 @@ def measurement_edges(activities: DataFrame) -> DataFrame:
     )
 
 
+# Largest number of targets whose per-target state is broadcast to every task.
+TARGET_BROADCAST_MAX = 1_000_000
+
+
 def _cached_by_molecule(edges: DataFrame) -> DataFrame:
-    return edges.repartition("m").persist(StorageLevel.MEMORY_AND_DISK)
+    """Edges hash-partitioned and sorted by molecule, kept for the whole iteration."""
+    return edges.repartition("m").sortWithinPartitions("m").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _target_side(state: DataFrame, n_targets: int) -> DataFrame:
+    """Per-target state for the join to the edges: broadcast when the measured count allows.
+
+    Broadcasting keeps the edges where they are (partitioned by molecule), so the hot
+    target never gathers its edges into one task; beyond the bound the planner decides.
+    """
+    return F.broadcast(state) if n_targets <= TARGET_BROADCAST_MAX else state
 
 
 def components(edges: DataFrame, steps_per_check: int = 4) -> DataFrame:
@@ -34,16 +48,22 @@ def components(edges: DataFrame, steps_per_check: int = 4) -> DataFrame:
 
     Alternating min-label propagation: a molecule takes the smallest label of its targets,
     a target the smallest label of its molecules.  Labels only decrease, and the loop stops
-    when an iteration changes no target label, which is the exact fixed point.  Returns
+    when an iteration changes no target label, which is the exact fixed point.  A step is a
+    broadcast join of the target labels to the edges, a window minimum per molecule on the
+    edges' own partitioning, and a minimum per target combined map-side.  Returns
     (node_kind, node_id, component).
     """
     e = _cached_by_molecule(edges)
-    labels = cut_lineage(e.select("t").distinct().withColumn("label", F.col("t")))
+    targets = e.select("t").distinct()
+    n_targets = targets.count()
+    labels = cut_lineage(targets.withColumn("label", F.col("t")))
+    per_molecule = Window.partitionBy("m")
     while True:
         current = labels
         for _ in range(steps_per_check):
-            mol = e.join(current, "t").groupBy("m").agg(F.min("label").alias("label"))
-            current = e.join(mol, "m").groupBy("t").agg(F.min("label").alias("label"))
+            per_edge = e.join(_target_side(current, n_targets), "t")
+            mol_label = F.min("label").over(per_molecule)
+            current = per_edge.select("t", mol_label.alias("label")).groupBy("t").agg(F.min("label").alias("label"))
         current = cut_lineage(current)
         changed = (
             current.alias("n").join(labels.alias("o"), "t").where(F.col("n.label") != F.col("o.label")).limit(1).count()
@@ -51,12 +71,11 @@ def components(edges: DataFrame, steps_per_check: int = 4) -> DataFrame:
         labels = current
         if changed == 0:
             break
-    mol = e.join(labels, "t").groupBy("m").agg(F.min("label").alias("label"))
+    mol = e.join(_target_side(labels, n_targets), "t").groupBy("m").agg(F.min("label").alias("label"))
     nodes = labels.select(F.lit("target").alias("node_kind"), F.col("t").alias("node_id"), F.col("label").alias("component"))
     nodes = nodes.unionByName(
         mol.select(F.lit("molecule").alias("node_kind"), F.col("m").alias("node_id"), F.col("label").alias("component"))
     )
-    e.unpersist()
     return nodes
 
 
@@ -70,29 +89,31 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-8, ste
     """PageRank of the target nodes of the undirected bipartite graph; ranks of all nodes sum to 1.
 
     r(v) = (1 − d)/N + d · Σ r(u)/deg(u) over neighbours u.  A full step maps target ranks
-    to molecule ranks (a sum per molecule, computed on edges already partitioned by
-    molecule, so without a shuffle) and back to target ranks (a sum per target, combined
-    map-side).  A full step contracts the error by at least d², so the loop stops when no
-    target rank moves by more than ``rel_tol`` of itself over ``steps_per_check`` steps; the
-    remaining error is then of the same order.  Returns (target_chembl_id, rank, degree).
+    to molecule ranks (a window sum per molecule on edges already partitioned by molecule,
+    after a broadcast join of the target shares) and back to target ranks (a sum per target,
+    combined map-side), so only per-target partial sums are shuffled.  A full step contracts
+    the error by at least d², so the loop stops when no target rank moves by more than
+    ``rel_tol`` of itself over ``steps_per_check`` steps; the remaining error is then of the
+    same order.  Returns (target_chembl_id, rank, degree).
     """
+    per_molecule = Window.partitionBy("m")
     e = _cached_by_molecule(edges)
-    deg_m = Window.partitionBy("m")
-    e = e.withColumn("deg_m", F.count(F.lit(1)).over(deg_m)).persist(StorageLevel.MEMORY_AND_DISK)
+    e = e.withColumn("deg_m", F.count(F.lit(1)).over(per_molecule)).persist(StorageLevel.MEMORY_AND_DISK)
     counts = e.agg(F.count_distinct("m").alias("nm"), F.count_distinct("t").alias("nt")).first()
-    n = counts["nm"] + counts["nt"]
+    n_targets = counts["nt"]
+    n = counts["nm"] + n_targets
     base = (1.0 - damping) / n
-    deg_t = e.groupBy("t").agg(F.count(F.lit(1)).alias("deg_t"))
+    deg_t = cut_lineage(e.groupBy("t").agg(F.count(F.lit(1)).alias("deg_t")))
     ranks = cut_lineage(deg_t.withColumn("rank", F.lit(1.0 / n)))
     while True:
         current = ranks
         for _ in range(steps_per_check):
             share_t = current.select("t", (F.col("rank") / F.col("deg_t")).alias("share"))
-            per_edge = e.join(share_t, "t")
-            mol_rank = F.lit(base) + F.lit(damping) * F.sum("share").over(deg_m)
+            per_edge = e.join(_target_side(share_t, n_targets), "t")
+            mol_rank = F.lit(base) + F.lit(damping) * F.sum("share").over(per_molecule)
             back = per_edge.select("t", (mol_rank / F.col("deg_m")).alias("share"))
             new = back.groupBy("t").agg((F.lit(base) + F.lit(damping) * F.sum("share")).alias("rank"))
-            current = deg_t.join(new, "t")
+            current = _target_side(deg_t, n_targets).join(new, "t")
         current = cut_lineage(current)
         change = F.abs(F.col("n.rank") - F.col("o.rank")) / F.col("n.rank")
         moved = current.alias("n").join(ranks.alias("o"), "t").agg(F.max(change)).first()[0]
