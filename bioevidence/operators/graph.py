@@ -9,6 +9,8 @@ checkpointed to the shared checkpoint folder so the lineage stays short.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,11 +29,18 @@ def measurement_edges(activities: DataFrame) -> DataFrame:
 
 # Largest number of targets whose per-target state is broadcast to every task.
 TARGET_BROADCAST_MAX = 1_000_000
+# Edges per partition of the cached edge table (a few tens of MB).
+EDGES_PER_PARTITION = 2_000_000
 
 
 def _cached_by_molecule(edges: DataFrame) -> DataFrame:
-    """Edges hash-partitioned and sorted by molecule, kept for the whole iteration."""
-    return edges.repartition("m").sortWithinPartitions("m").persist(StorageLevel.MEMORY_AND_DISK)
+    """Edges hash-partitioned and sorted by molecule, kept for the whole iteration.
+
+    The partition count follows the number of edges, so every step runs as many tasks as
+    the data needs, not as many as the session's default shuffle width.
+    """
+    n_parts = max(1, math.ceil(edges.count() / EDGES_PER_PARTITION))
+    return edges.repartition(n_parts, "m").sortWithinPartitions("m").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _target_side(state: DataFrame, n_targets: int) -> DataFrame:

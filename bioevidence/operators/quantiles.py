@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 
+# Values per range partition of the exact median (sized from the data, not the session).
+VALUES_PER_RANGE = 1_000_000
+
 
 def exact_median(df: DataFrame, keys: list[str], value: str, partitions: int | None = None) -> DataFrame:
     """Exact median of ``value`` per group; with an even count, the mean of the two middle values.
@@ -19,9 +24,8 @@ def exact_median(df: DataFrame, keys: list[str], value: str, partitions: int | N
     Only the one or two middle rows of each group are kept.  No task ever holds more than
     one range partition, whatever the skew.
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
+    n_parts = partitions or max(1, math.ceil(vals.count() / VALUES_PER_RANGE))
     ranged = cut_lineage(
         vals.repartitionByRange(n_parts, *[F.col(k) for k in keys], F.col("_v")).withColumn(
             "_pid", F.spark_partition_id()
