@@ -52,20 +52,9 @@ def _target_side(state: DataFrame, n_targets: int) -> DataFrame:
     return F.broadcast(state) if n_targets <= TARGET_BROADCAST_MAX else state
 
 
-def components(edges: DataFrame, steps_per_check: int = 4) -> DataFrame:
-    """Label every node with the smallest target id of its connected component.
-
-    Alternating min-label propagation: a molecule takes the smallest label of its targets,
-    a target the smallest label of its molecules.  Labels only decrease, and the loop stops
-    when an iteration changes no target label, which is the exact fixed point.  A step is a
-    broadcast join of the target labels to the edges, a window minimum per molecule on the
-    edges' own partitioning, and a minimum per target combined map-side.  Returns
-    (node_kind, node_id, component).
-    """
-    e = _cached_by_molecule(edges)
-    targets = e.select("t").distinct()
-    n_targets = targets.count()
-    labels = cut_lineage(targets.withColumn("label", F.col("t")))
+def _target_labels(e: DataFrame, n_targets: int, steps_per_check: int = 4) -> DataFrame:
+    """(t, label): the smallest target id of each target's component, on cached edges ``e``."""
+    labels = cut_lineage(e.select("t").distinct().withColumn("label", F.col("t")))
     per_molecule = Window.partitionBy("m")
     while True:
         current = labels
@@ -79,13 +68,32 @@ def components(edges: DataFrame, steps_per_check: int = 4) -> DataFrame:
         )
         labels = current
         if changed == 0:
-            break
-    mol = e.join(_target_side(labels, n_targets), "t").groupBy("m").agg(F.min("label").alias("label"))
+            return labels
+
+
+def _molecule_labels(e: DataFrame, labels: DataFrame, n_targets: int) -> DataFrame:
+    """(m, label): each molecule takes the label of its targets."""
+    return e.join(_target_side(labels, n_targets), "t").groupBy("m").agg(F.min("label").alias("label"))
+
+
+def components(edges: DataFrame, steps_per_check: int = 4) -> DataFrame:
+    """Label every node with the smallest target id of its connected component.
+
+    Alternating min-label propagation: a molecule takes the smallest label of its targets,
+    a target the smallest label of its molecules.  Labels only decrease, and the loop stops
+    when an iteration changes no target label, which is the exact fixed point.  A step is a
+    broadcast join of the target labels to the edges, a window minimum per molecule on the
+    edges' own partitioning, and a minimum per target combined map-side.  Returns
+    (node_kind, node_id, component).
+    """
+    e = _cached_by_molecule(edges)
+    n_targets = e.select("t").distinct().count()
+    labels = _target_labels(e, n_targets, steps_per_check)
+    mol = _molecule_labels(e, labels, n_targets)
     nodes = labels.select(F.lit("target").alias("node_kind"), F.col("t").alias("node_id"), F.col("label").alias("component"))
-    nodes = nodes.unionByName(
+    return nodes.unionByName(
         mol.select(F.lit("molecule").alias("node_kind"), F.col("m").alias("node_id"), F.col("label").alias("component"))
     )
-    return nodes
 
 
 def with_component_size(nodes: DataFrame) -> DataFrame:
@@ -94,16 +102,39 @@ def with_component_size(nodes: DataFrame) -> DataFrame:
     return nodes.join(sizes, "component").select("node_kind", "node_id", "component", "component_size")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-8, steps_per_check: int = 10) -> DataFrame:
+def _side_balanced_start(e: DataFrame, deg_t: DataFrame, n_targets: int, n: int, damping: float) -> DataFrame:
+    """Initial target ranks holding each component's exact share of rank on its target side.
+
+    At the fixed point a component c with T_c targets and M_c molecules holds |c|/N of the
+    rank, split so that R_T − R_M = (1 − d)(T_c − M_c) / (N(1 + d)).  Starting from those side
+    totals (spread evenly over the component's targets) leaves nothing in the slowest modes
+    of a bipartite graph — the alternation between the two sides — so the power iteration
+    converges at the rate of the remaining spectrum.
+    """
+    labels = _target_labels(e, n_targets)
+    t_count = labels.groupBy("label").agg(F.count(F.lit(1)).alias("tc"))
+    m_count = _molecule_labels(e, labels, n_targets).groupBy("label").agg(F.count(F.lit(1)).alias("mc"))
+    sizes = t_count.join(m_count, "label", "left").fillna(0, ["mc"])
+    size = F.col("tc") + F.col("mc")
+    side_t = (size / F.lit(float(n)) + F.lit((1.0 - damping) / (n * (1.0 + damping))) * (F.col("tc") - F.col("mc"))) / 2.0
+    per_target = sizes.select("label", (side_t / F.col("tc")).alias("rank"))
+    return cut_lineage(deg_t.join(labels, "t").join(per_target, "label").select("t", "deg_t", "rank"))
+
+
+def pagerank(
+    edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-8, steps_per_check: int = 10, balanced_start: bool = True
+) -> DataFrame:
     """PageRank of the target nodes of the undirected bipartite graph; ranks of all nodes sum to 1.
 
     r(v) = (1 − d)/N + d · Σ r(u)/deg(u) over neighbours u.  A full step maps target ranks
     to molecule ranks (a window sum per molecule on edges already partitioned by molecule,
     after a broadcast join of the target shares) and back to target ranks (a sum per target,
-    combined map-side), so only per-target partial sums are shuffled.  A full step contracts
-    the error by at least d², so the loop stops when no target rank moves by more than
-    ``rel_tol`` of itself over ``steps_per_check`` steps; the remaining error is then of the
-    same order.  Returns (target_chembl_id, rank, degree).
+    combined map-side), so only per-target partial sums are shuffled.  With
+    ``balanced_start`` the iteration starts from each component's exact side totals (see
+    :func:`_side_balanced_start`), else from 1/N.  The loop stops when no target rank moves
+    by more than ``rel_tol`` of itself over ``steps_per_check`` steps; a full step contracts
+    the error by at least d², so the remaining error is of the same order.  Returns
+    (target_chembl_id, rank, degree).
     """
     per_molecule = Window.partitionBy("m")
     e = _cached_by_molecule(edges)
@@ -113,7 +144,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-8, ste
     n = counts["nm"] + n_targets
     base = (1.0 - damping) / n
     deg_t = cut_lineage(e.groupBy("t").agg(F.count(F.lit(1)).alias("deg_t")))
-    ranks = cut_lineage(deg_t.withColumn("rank", F.lit(1.0 / n)))
+    if balanced_start:
+        ranks = _side_balanced_start(e, deg_t, n_targets, n, damping)
+    else:
+        ranks = cut_lineage(deg_t.withColumn("rank", F.lit(1.0 / n)))
     while True:
         current = ranks
         for _ in range(steps_per_check):
