@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,13 +33,15 @@ EDGES_PER_PARTITION = 2_000_000
 
 
 def _cached_by_molecule(edges: DataFrame) -> DataFrame:
-    """Edges hash-partitioned and sorted by molecule, kept for the whole iteration.
+    """Edges hash-partitioned and sorted by molecule, checkpointed for the whole iteration.
 
-    The partition count follows the number of edges, so every step runs as many tasks as
-    the data needs, not as many as the session's default shuffle width.
+    A checkpoint (in the shared checkpoint folder) keeps the partitioning and ordering
+    known to the planner, so per-molecule windows in every step run without a shuffle; it
+    also survives the loss of an executor without recomputing the edges.  The partition
+    count follows the number of edges, not the session's default shuffle width.
     """
     n_parts = max(1, math.ceil(edges.count() / EDGES_PER_PARTITION))
-    return edges.repartition(n_parts, "m").sortWithinPartitions("m").persist(StorageLevel.MEMORY_AND_DISK)
+    return cut_lineage(edges.repartition(n_parts, "m").sortWithinPartitions("m"))
 
 
 def _target_side(state: DataFrame, n_targets: int) -> DataFrame:
@@ -138,7 +139,7 @@ def pagerank(
     """
     per_molecule = Window.partitionBy("m")
     e = _cached_by_molecule(edges)
-    e = e.withColumn("deg_m", F.count(F.lit(1)).over(per_molecule)).persist(StorageLevel.MEMORY_AND_DISK)
+    e = cut_lineage(e.withColumn("deg_m", F.count(F.lit(1)).over(per_molecule)))
     counts = e.agg(F.count_distinct("m").alias("nm"), F.count_distinct("t").alias("nt")).first()
     n_targets = counts["nt"]
     n = counts["nm"] + n_targets
@@ -163,5 +164,4 @@ def pagerank(
         ranks = current
         if moved is None or moved <= rel_tol:
             break
-    e.unpersist()
     return ranks.select(F.col("t").alias("target_chembl_id"), "rank", F.col("deg_t").cast("bigint").alias("degree"))

@@ -50,3 +50,21 @@ def test_profile_shuffles_once(tables):
 def test_top_n_limits_each_task_before_the_shuffle(tables):
     top = AS.rank_within_disease(AS.latest(association_occurrences(tables.association_pages)), 100)
     assert "WindowGroupLimit" in plan(top)
+
+
+def test_graph_step_broadcasts_target_state_and_never_shuffles_edges_by_target(spark, tables):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from bioevidence.operators import graph as G
+
+    e = G._cached_by_molecule(G.measurement_edges(tables.activities))
+    state = e.select("t").distinct().withColumn("label", F.col("t"))
+    per_edge = e.join(G._target_side(state, 10), "t")
+    step = per_edge.select("t", F.min("label").over(Window.partitionBy("m")).alias("label")).groupBy("t").agg(
+        F.min("label").alias("label")
+    )
+    text = plan(step)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+    # The only shuffle keyed by target carries per-target partial minima, after the window.
+    assert len(re.findall(r"Arguments: hashpartitioning\(t#", text)) <= 2
