@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from bioevidence.session import run_dir
 
@@ -22,3 +23,24 @@ def documents(spark, folder: str) -> DataFrame:
 def pages(spark, folder: str) -> DataFrame:
     """The landed web pages of a folder: page_id, url, html."""
     return spark.read.parquet(f"{folder}/pages.parquet")
+
+
+def ranked(df: DataFrame, *order: Column) -> DataFrame:
+    """``df`` with its 0-based ``rank`` in the given order and the number of ``all_rows``.
+
+    Rows are sorted by ranges over many tasks.  Only the row count of each range is added up in
+    one place.  The sorted rows are stored, so ranks hold however often the result is read.
+    """
+    at = F.monotonically_increasing_id()
+    rows = stored(df.orderBy(*order).withColumn("rank", at), "ranked")
+    part = F.shiftright("rank", 33)
+    counts = rows.groupBy(part.alias("part")).agg(F.count("*").alias("n"))
+    everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = counts.select(
+        F.col("part").alias("range_no"),
+        (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"),
+        F.sum("n").over(everything).alias("all_rows"),
+    )
+    placed = rows.join(offsets, part == offsets.range_no)
+    rank = F.col("before") + F.col("rank").bitwiseAND((1 << 33) - 1)
+    return placed.withColumn("rank", rank).drop("range_no", "before")
