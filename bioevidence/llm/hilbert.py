@@ -49,18 +49,20 @@ def hilbert_index(cells: list[Column], bits: int = BITS) -> Column:
     """Index (long) on the Hilbert curve of the cell whose coordinates, 0 to 2**bits - 1, are given."""
     dims = len(cells)
     table = F.array(*(F.lit(v) for v in _steps(dims)))
-    grid = F.array(*(c.cast("int") for c in cells))
-
-    def step(at: Column, bit: Column) -> Column:
-        corner = F.aggregate(
-            grid, F.lit(0), lambda total, x: total * 2 + F.call_function("shiftright", x, bit).bitwiseAND(F.lit(1))
+    corners = F.array(
+        *(
+            sum((F.shiftright(c.cast("int"), bit).bitwiseAND(1) * (1 << dims - 1 - i) for i, c in enumerate(cells)), F.lit(0))
+            for bit in reversed(range(bits))
         )
+    )
+
+    def step(at: Column, corner: Column) -> Column:
         found = F.element_at(table, at["state"] * (1 << dims) + corner + 1)
         order = at["index"] * (1 << dims) + found.bitwiseAND(F.lit((1 << dims) - 1))
         return F.struct(F.shiftright(found, dims).alias("state"), order.cast("long").alias("index"))
 
     start = F.struct(F.lit(0).alias("state"), F.lit(0).cast("long").alias("index"))
-    return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), start, step)["index"]
+    return F.aggregate(corners, start, step)["index"]
 
 
 def _codes(df: DataFrame, by: list[str]) -> list[Column]:
@@ -82,16 +84,19 @@ def _codes(df: DataFrame, by: list[str]) -> list[Column]:
     return [code(c) for c in by]
 
 
-def grid_cells(df: DataFrame, by: list[str], bits: int = BITS) -> list[Column]:
-    """Each column's range number, 0 to 2**bits - 1; ranges hold about equally many rows.  Null is 0."""
-    codes = _codes(df, by)
-    cuts = [i / (1 << bits) for i in range(1, 1 << bits)]
-    bounds = df.agg(*(F.percentile_approx(c, cuts) for c in codes)).first()
+def on_curve(df: DataFrame, by: list[str], bits: int = BITS) -> DataFrame:
+    """``df`` with ``curve``, the Hilbert index of each row's cell over the columns ``by``.
 
-    def cell(code: Column, at: list[float] | None) -> Column:
-        return F.size(F.filter(F.array(*map(F.lit, at)), lambda bound: bound < code)) if at else F.lit(0)
-
-    return [cell(c, at) for c, at in zip(codes, bounds)]
+    Each column is cut into 2**bits ranges of about equally many rows; a null is in the first.
+    """
+    names = [f"_range{i}" for i in range(len(by))]
+    coded = df.withColumns(dict(zip(names, _codes(df, by))))
+    cuts = [i / (1 << bits) for i in range(1, 1 << bits)]
+    bounds = coded.agg(*(F.percentile_approx(c, cuts) for c in names)).first()
+    ranges = {
+        c: sum((F.coalesce(F.col(c) > b, F.lit(False)).cast("int") for b in at or []), F.lit(0)) for c, at in zip(names, bounds)
+    }
+    return coded.withColumns(ranges).withColumn("curve", hilbert_index([F.col(c) for c in names], bits)).drop(*names)
 
 
 def hilbert_shards(df: DataFrame, by: list[str], n_shards: int, key: str) -> DataFrame:
@@ -103,7 +108,7 @@ def hilbert_shards(df: DataFrame, by: list[str], n_shards: int, key: str) -> Dat
     curve, rank or all_rows are replaced or dropped.
     """
     df = df.drop("shard", "slot", "curve", "rank", "all_rows")
-    placed = ranked(df.withColumn("curve", hilbert_index(grid_cells(df, by))), F.col("curve"), F.col(key))
+    placed = ranked(on_curve(df, by), F.col("curve"), F.col(key))
     shard = F.expr(f"rank * {n_shards} div all_rows")
     first = F.expr(f"(shard * all_rows + {n_shards - 1}) div {n_shards}")
     return (
