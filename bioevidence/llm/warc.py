@@ -28,6 +28,7 @@ from bioevidence.session import run_dir
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 1 << 30
+READ_BYTES = 32 << 20
 RECORD_DATE = "1970-01-01T00:00:00Z"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -177,6 +178,9 @@ def read_archive(index: DataFrame, payloads: bool = True) -> DataFrame:
     payload against its digest but leaves the column null.
     """
     frames = index.groupBy("bundle", "frame_start", "frame_size").agg(F.collect_list(F.struct("offset", "length")).alias("at"))
+    # The index is small but each row stands for a frame to fetch, so frames are dealt out by their bytes.
+    total = frames.agg(F.sum("frame_size")).first()[0] or 0
+    frames = frames.repartition(1 + total // READ_BYTES, "bundle", "frame_start")
     schema = pa.schema([("record_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
