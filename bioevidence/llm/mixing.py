@@ -22,7 +22,7 @@ from bioevidence.llm.text import n_words
 WEIGHTS = (3.0, 1.0, 2.0)
 TOTAL_SHARE = 1.5
 MAX_EPOCHS = 2.0
-BLOCK = 20_000
+BLOCK = 5_000
 OPEN = 1e-9
 
 
@@ -113,7 +113,9 @@ def balanced_sample(units: DataFrame, seed: int = 0, block: int = BLOCK) -> Data
         last = (blocks.agg(F.max("blocks")).first()[0] or 0) <= 1
         dealt = left.join(blocks.withColumnRenamed("group", "of"), F.col("group") == F.col("of"))
         dealt = dealt.withColumn("block", F.pmod(F.xxhash64("key", F.lit(rounds)), "blocks"))
-        moved = dealt.select(*schema.names, "block").groupBy("group", "block").applyInPandas(step(last), schema)
+        # Dealt out anew: rows joined by group would leave all blocks of a large group in one task.
+        dealt = dealt.select(*schema.names, "block").repartition("group", "block")
+        moved = dealt.groupBy("group", "block").applyInPandas(step(last), schema)
         if last:
             return moved if done is None else done.unionByName(moved)
         moved = stored(moved, "balanced_sample")
