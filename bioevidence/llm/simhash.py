@@ -61,7 +61,7 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
 
     ``prints`` has one row (fp, id) per distinct fingerprint.
     """
-    blocks = (max_bits + 2) // 2
+    blocks = max(2, (max_bits + 2) // 2)
     width = -(-SEGMENTS // blocks)
     # The two bits of each segment are added without a carry: both set gives 2, one gives 1.
     low, high = f"(fp & {LOW_BITS}L)", f"(shiftrightunsigned(fp, 1) & {LOW_BITS}L)"
