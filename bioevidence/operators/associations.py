@@ -48,22 +48,24 @@ def _recency() -> Column:
     return F.struct(F.col("fetched_at"), F.col("response_id"), (-F.col("row_pos")).alias("neg_row_pos"))
 
 
-def latest(occurrences: DataFrame, current: DataFrame | None = None) -> DataFrame:
+def latest(occurrences: DataFrame, current: DataFrame | None = None, carry: list[str] | None = None) -> DataFrame:
     """The current association of each (disease, target): its most recent occurrence.
 
     ``current`` is an earlier result of this function; merging new occurrences into it gives
     the same table as computing over all occurrences at once, in any grouping or order, and
     merging the same occurrences twice changes nothing (the winner is an argmax over a total
-    order).  The result keeps ``row_pos`` for later merges.
+    order).  The result keeps ``row_pos`` for later merges, or
+    has just the columns ``carry`` beside the two keys.
     """
+    keys = ["disease_id", "target_id"]
     cols = LATEST_COLUMNS + ["row_pos"]
     rows = occurrences.select(*cols)
     if current is not None:
         rows = rows.unionByName(current.select(*cols))
-    picked = rows.groupBy("disease_id", "target_id").agg(
-        F.max_by(F.struct(*cols), _recency()).alias("w")
-    )
-    return picked.select("w.*")
+    # The keys come from the grouping itself, so a filter on them reaches the scan.
+    kept = carry or [c for c in cols if c not in keys]
+    picked = rows.groupBy(*keys).agg(F.max_by(F.struct(*kept), _recency()).alias("w"))
+    return picked.select(*keys, "w.*")
 
 
 def rank_within_disease(assoc: DataFrame, n: int) -> DataFrame:

@@ -43,4 +43,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if after == before:
             break
         before = after
-    return links.select("node", F.col("low").alias("component"))
+    roots = links.select(F.col("low").alias("node"), "low").distinct()
+    return links.unionByName(roots).select("node", F.col("low").alias("component"))

@@ -16,9 +16,13 @@ def collapse_repeats(df: DataFrame) -> DataFrame:
 
 
 def duplicate_report(df: DataFrame, key: str = "activity_id") -> DataFrame:
-    """Ids held by more than one row: rows, distinct rows, and whether they conflict."""
+    """Ids held by more than one row: rows, distinct rows, and whether they conflict.
+
+    Repeated ids are found first, from the ids alone; only their rows are compared as a whole.
+    """
+    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(key)
     return (
-        collapse_repeats(df)
+        collapse_repeats(df.join(repeated, key, "left_semi"))
         .groupBy(key)
         .agg(F.sum("n_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
         .where(F.col("n_rows") > 1)

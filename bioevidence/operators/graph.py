@@ -1,20 +1,18 @@
 """The molecule–target measurement graph: connected components and PageRank.
 
 The graph is bipartite: one node per molecule, one per target, an edge where at least one
-activity row holds both.  Both algorithms iterate between the two sides and carry only the
-target side (one row per target) from one iteration to the next; each iteration is one
-pass over the edges, which are cached once, partitioned by molecule.  Iteration state is
-checkpointed to the shared checkpoint folder so the lineage stays short.
+activity row holds both.  Components are found on the targets alone.  For PageRank, molecules
+with the same set of targets have the same rank, so they become one weighted node before the
+iteration starts.  Iteration state is checkpointed to the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
+from .components import connected_components
 
 
 def measurement_edges(activities: DataFrame) -> DataFrame:
@@ -26,84 +24,47 @@ def measurement_edges(activities: DataFrame) -> DataFrame:
     )
 
 
-# Largest number of targets whose per-target state is broadcast to every task.
-TARGET_BROADCAST_MAX = 1_000_000
-# Edges per partition of the cached edge table (a few tens of MB).
-EDGES_PER_PARTITION = 2_000_000
-
-
-def _cached_by_molecule(edges: DataFrame) -> DataFrame:
-    """Edges hash-partitioned and sorted by molecule, checkpointed for the whole iteration.
-
-    A checkpoint (in the shared checkpoint folder) keeps the partitioning and ordering
-    known to the planner, so per-molecule windows in every step run without a shuffle; it
-    also survives the loss of an executor without recomputing the edges.  The partition
-    count follows the number of edges, not the session's default shuffle width.
-    """
-    n_parts = max(1, math.ceil(edges.count() / EDGES_PER_PARTITION))
-    return cut_lineage(edges.repartition(n_parts, "m").sortWithinPartitions("m"))
-
-
-def _target_side(state: DataFrame, n_targets: int) -> DataFrame:
-    """Per-target state for the join to the edges: broadcast when the measured count allows.
+def target_labels(edges: DataFrame) -> DataFrame:
+    """(t, label): the smallest target id of each target's component.
 
-    Broadcasting keeps the edges where they are (partitioned by molecule), so the hot
-    target never gathers its edges into one task; beyond the bound the planner decides.
+    Each target is linked to the smallest target of each of its molecules, which joins the same
+    targets as the molecules do with one link per edge at most.
     """
-    return F.broadcast(state) if n_targets <= TARGET_BROADCAST_MAX else state
+    smallest = F.min("t").over(Window.partitionBy("m"))
+    links = edges.select("t", smallest.alias("low")).where(F.col("t") != F.col("low")).distinct()
+    found = connected_components(links)
+    targets = edges.select("t").distinct()
+    return targets.join(found, targets.t == found.node, "left").select("t", F.coalesce("component", "t").alias("label"))
 
 
-def _target_labels(e: DataFrame, n_targets: int, steps_per_check: int = 4) -> DataFrame:
-    """(t, label): the smallest target id of each target's component, on cached edges ``e``."""
-    labels = cut_lineage(e.select("t").distinct().withColumn("label", F.col("t")))
-    per_molecule = Window.partitionBy("m")
-    while True:
-        current = labels
-        for _ in range(steps_per_check):
-            per_edge = e.join(_target_side(current, n_targets), "t")
-            mol_label = F.min("label").over(per_molecule)
-            current = per_edge.select("t", mol_label.alias("label")).groupBy("t").agg(F.min("label").alias("label"))
-        current = cut_lineage(current)
-        changed = (
-            current.alias("n").join(labels.alias("o"), "t").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
-        labels = current
-        if changed == 0:
-            return labels
+def components(edges: DataFrame) -> DataFrame:
+    """(node_kind, node_id, component): every node with the smallest target id of its component."""
+    labels = cut_lineage(target_labels(edges))
+    lows = edges.groupBy("m").agg(F.min("t").alias("t"))
+    targets = labels.select(F.lit("target").alias("node_kind"), F.col("t").alias("node_id"), F.col("label").alias("component"))
+    molecules = lows.join(labels, "t").select(F.lit("molecule").alias("node_kind"), F.col("m").alias("node_id"), F.col("label").alias("component"))
+    return targets.unionByName(molecules)
 
 
-def _molecule_labels(e: DataFrame, labels: DataFrame, n_targets: int) -> DataFrame:
-    """(m, label): each molecule takes the label of its targets."""
-    return e.join(_target_side(labels, n_targets), "t").groupBy("m").agg(F.min("label").alias("label"))
+def with_component_size(nodes: DataFrame) -> DataFrame:
+    """Add the number of nodes (both kinds) in each node's component."""
+    sizes = nodes.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return nodes.join(sizes, "component").select("node_kind", "node_id", "component", "component_size")
 
 
-def components(edges: DataFrame, steps_per_check: int = 4) -> DataFrame:
-    """Label every node with the smallest target id of its connected component.
+def molecule_classes(edges: DataFrame) -> DataFrame:
+    """(m, t, deg_m, w): the edges of one molecule per distinct target set, with the set's molecules ``w``.
 
-    Alternating min-label propagation: a molecule takes the smallest label of its targets,
-    a target the smallest label of its molecules.  Labels only decrease, and the loop stops
-    when an iteration changes no target label, which is the exact fixed point.  A step is a
-    broadcast join of the target labels to the edges, a window minimum per molecule on the
-    edges' own partitioning, and a minimum per target combined map-side.  Returns
-    (node_kind, node_id, component).
+    Target sets are told apart by their size and two 64-bit hashes.
     """
-    e = _cached_by_molecule(edges)
-    n_targets = e.select("t").distinct().count()
-    labels = _target_labels(e, n_targets, steps_per_check)
-    mol = _molecule_labels(e, labels, n_targets)
-    nodes = labels.select(F.lit("target").alias("node_kind"), F.col("t").alias("node_id"), F.col("label").alias("component"))
-    return nodes.unionByName(
-        mol.select(F.lit("molecule").alias("node_kind"), F.col("m").alias("node_id"), F.col("label").alias("component"))
+    sets = edges.groupBy("m").agg(
+        F.count(F.lit(1)).alias("deg_m"), F.bit_xor(F.xxhash64("t")).alias("h1"), F.bit_xor(F.xxhash64("t", F.lit(1))).alias("h2")
     )
+    classes = sets.groupBy("deg_m", "h1", "h2").agg(F.min("m").alias("m"), F.count(F.lit(1)).alias("w"))
+    return edges.join(classes.select("m", "deg_m", "w"), "m")
 
 
-def with_component_size(nodes: DataFrame) -> DataFrame:
-    """Add the number of nodes (both kinds) in each node's component."""
-    sizes = nodes.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return nodes.join(sizes, "component").select("node_kind", "node_id", "component", "component_size")
-
-
-def _side_balanced_start(e: DataFrame, deg_t: DataFrame, n_targets: int, n: int, damping: float) -> DataFrame:
+def _side_balanced_start(e: DataFrame, deg_t: DataFrame, n: int, damping: float) -> DataFrame:
     """Initial target ranks holding each component's exact share of rank on its target side.
 
     At the fixed point a component c with T_c targets and M_c molecules holds |c|/N of the
@@ -112,9 +73,10 @@ def _side_balanced_start(e: DataFrame, deg_t: DataFrame, n_targets: int, n: int,
     of a bipartite graph — the alternation between the two sides — so the power iteration
     converges at the rate of the remaining spectrum.
     """
-    labels = _target_labels(e, n_targets)
+    labels = cut_lineage(target_labels(e.select("m", "t")))
     t_count = labels.groupBy("label").agg(F.count(F.lit(1)).alias("tc"))
-    m_count = _molecule_labels(e, labels, n_targets).groupBy("label").agg(F.count(F.lit(1)).alias("mc"))
+    classes = e.groupBy("m", "w").agg(F.min("t").alias("t"))
+    m_count = classes.join(labels, "t").groupBy("label").agg(F.sum("w").alias("mc"))
     sizes = t_count.join(m_count, "label", "left").fillna(0, ["mc"])
     size = F.col("tc") + F.col("mc")
     side_t = (size / F.lit(float(n)) + F.lit((1.0 - damping) / (n * (1.0 + damping))) * (F.col("tc") - F.col("mc"))) / 2.0
@@ -127,37 +89,30 @@ def pagerank(
 ) -> DataFrame:
     """PageRank of the target nodes of the undirected bipartite graph; ranks of all nodes sum to 1.
 
-    r(v) = (1 − d)/N + d · Σ r(u)/deg(u) over neighbours u.  A full step maps target ranks
-    to molecule ranks (a window sum per molecule on edges already partitioned by molecule,
-    after a broadcast join of the target shares) and back to target ranks (a sum per target,
-    combined map-side), so only per-target partial sums are shuffled.  With
-    ``balanced_start`` the iteration starts from each component's exact side totals (see
-    :func:`_side_balanced_start`), else from 1/N.  The loop stops when no target rank moves
-    by more than ``rel_tol`` of itself over ``steps_per_check`` steps; a full step contracts
-    the error by at least d², so the remaining error is of the same order.  Returns
+    r(v) = (1 − d)/N + d · Σ r(u)/deg(u) over neighbours u.  A full step maps target ranks to
+    the rank of each class of molecules and back, where a class counts as often as it has
+    molecules.  With ``balanced_start`` the iteration starts from each component's exact side
+    totals (see :func:`_side_balanced_start`), else from 1/N.  The loop stops when no target
+    rank moves by more than ``rel_tol`` of itself over ``steps_per_check`` steps; a full step
+    contracts the error by at least d², so the remaining error is of the same order.  Returns
     (target_chembl_id, rank, degree).
     """
-    per_molecule = Window.partitionBy("m")
-    e = _cached_by_molecule(edges)
-    e = cut_lineage(e.withColumn("deg_m", F.count(F.lit(1)).over(per_molecule)))
-    counts = e.agg(F.count_distinct("m").alias("nm"), F.count_distinct("t").alias("nt")).first()
-    n_targets = counts["nt"]
-    n = counts["nm"] + n_targets
+    e = cut_lineage(molecule_classes(edges))
+    deg_t = cut_lineage(e.groupBy("t").agg(F.sum("w").alias("deg_t")))
+    molecules = e.agg(F.sum(F.col("w") / F.col("deg_m"))).first()[0] or 0
+    n = max(1, round(molecules) + deg_t.count())
     base = (1.0 - damping) / n
-    deg_t = cut_lineage(e.groupBy("t").agg(F.count(F.lit(1)).alias("deg_t")))
     if balanced_start:
-        ranks = _side_balanced_start(e, deg_t, n_targets, n, damping)
+        ranks = _side_balanced_start(e, deg_t, n, damping)
     else:
         ranks = cut_lineage(deg_t.withColumn("rank", F.lit(1.0 / n)))
     while True:
         current = ranks
         for _ in range(steps_per_check):
-            share_t = current.select("t", (F.col("rank") / F.col("deg_t")).alias("share"))
-            per_edge = e.join(_target_side(share_t, n_targets), "t")
-            mol_rank = F.lit(base) + F.lit(damping) * F.sum("share").over(per_molecule)
-            back = per_edge.select("t", (mol_rank / F.col("deg_m")).alias("share"))
-            new = back.groupBy("t").agg((F.lit(base) + F.lit(damping) * F.sum("share")).alias("rank"))
-            current = _target_side(deg_t, n_targets).join(new, "t")
+            share_t = current.select("t", "deg_t", (F.col("rank") / F.col("deg_t")).alias("share"))
+            of_class = F.lit(base) + F.lit(damping) * F.sum("share").over(Window.partitionBy("m"))
+            back = e.join(share_t, "t").select("t", "deg_t", (F.col("w") * of_class / F.col("deg_m")).alias("share"))
+            current = back.groupBy("t", "deg_t").agg((F.lit(base) + F.lit(damping) * F.sum("share")).alias("rank"))
         current = cut_lineage(current)
         change = F.abs(F.col("n.rank") - F.col("o.rank")) / F.col("n.rank")
         moved = current.alias("n").join(ranks.alias("o"), "t").agg(F.max(change)).first()[0]

@@ -9,40 +9,35 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 
-# Values per range partition of the exact median (sized from the data, not the session).
+# Distinct values per range partition of the exact median (sized from the data, not the session).
 VALUES_PER_RANGE = 1_000_000
 
 
 def exact_median(df: DataFrame, keys: list[str], value: str, partitions: int | None = None) -> DataFrame:
     """Exact median of ``value`` per group; with an even count, the mean of the two middle values.
 
-    Distributed rank selection: the non-null values are range-partitioned on (group, value),
-    so a group holding a large share of the rows is spread over many tasks, and the
-    partition ids follow value order.  Counting rows per (partition, group) gives each
-    partition's rank offset within its group (a table of at most partitions × groups
-    rows); a row number inside the partition plus that offset is the row's exact rank.
-    Only the one or two middle rows of each group are kept.  No task ever holds more than
-    one range partition, whatever the skew.
+    Equal values are counted first, combined before the shuffle, so a value that fills a group
+    is one row.  The counted values are range-partitioned on (group, value).  Running totals in
+    each partition, offset by the totals of the partitions before it, give the ranks that each
+    value covers, and only the values that cover a middle rank are kept.  No task holds a group.
     """
-    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
-    n_parts = partitions or max(1, math.ceil(vals.count() / VALUES_PER_RANGE))
+    counted = cut_lineage(df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c")))
+    n_parts = partitions or max(1, math.ceil(counted.count() / VALUES_PER_RANGE))
     ranged = cut_lineage(
-        vals.repartitionByRange(n_parts, *[F.col(k) for k in keys], F.col("_v")).withColumn(
-            "_pid", F.spark_partition_id()
-        )
+        counted.repartitionByRange(n_parts, *[F.col(k) for k in keys], F.col("_v")).withColumn("_pid", F.spark_partition_id())
     )
-    counts = ranged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"))
+    totals = ranged.groupBy("_pid", *keys).agg(F.sum("_c").alias("_t"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
+    offsets = totals.select(
         "_pid",
         *keys,
-        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"),
-        F.sum("_c").over(Window.partitionBy(*keys)).alias("_n"),
+        F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"),
+        F.sum("_t").over(Window.partitionBy(*keys)).alias("_n"),
     )
-    local = ranged.withColumn("_lr", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy("_v")))
-    ranked = local.join(offsets, ["_pid", *keys]).withColumn("_r", F.col("_off") + F.col("_lr"))
-    n = F.col("_n")
-    middle = (F.col("_r") == F.floor((n + 1) / 2)) | (F.col("_r") == F.floor(n / 2) + 1)
+    running = ranged.withColumn("_last", F.sum("_c").over(Window.partitionBy("_pid", *keys).orderBy("_v")))
+    ranked = running.join(offsets, ["_pid", *keys]).withColumn("_last", F.col("_last") + F.col("_off"))
+    covers = lambda rank: (F.col("_last") >= rank) & (F.col("_last") - F.col("_c") < rank)
+    middle = covers(F.floor((F.col("_n") + 1) / 2)) | covers(F.floor(F.col("_n") / 2) + 1)
     return ranked.where(middle).groupBy(*keys).agg(F.avg("_v").alias("median"))
 
 

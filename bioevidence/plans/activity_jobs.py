@@ -21,7 +21,7 @@ from ..operators import molecules as M
 from ..operators import target_stats as S
 from ..operators.quantiles import exact_median
 from ..schemas import ACTIVITY_COLUMNS, DEFAULT_GENE
-from ..session import run_dir, shared_root
+from ..session import lasting_dir, run_dir, versions
 from ..sources.sinks import replace_table, write_csv, write_parquet
 from ..sources.tables import Tables
 
@@ -315,25 +315,28 @@ def silver_activities_strict(spark: SparkSession, folder: str) -> DataFrame:
 def extract_panel_activities(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Land the IC50/nM records of each panel target as one raw dataset per panel name.
 
-    The datasets share one table partitioned by ``diana_objetivo`` and are written with
-    dynamic partition overwrite: a panel name with rows replaces its dataset, one without
+    Each run adds a landing to the raw folder, partitioned by ``diana_objetivo``, and returns it.
+    :func:`raw_datasets` reads the latest of each panel name: a name with rows gets a new dataset, one without
     rows leaves its earlier dataset untouched, and a rerun gives the same datasets.  Logs
-    the row count of every dataset in the raw folder.
+    the row count of every dataset that it lands.
     """
     t = Tables(spark, folder)
-    path = out or f"{shared_root(spark)}/raw_activities"
+    base = out or lasting_dir(spark, "raw_activities", folder)
+    _, number = versions(spark, base, "landing=")
+    path = f"{base}/landing={number}"
     rows = A.select_panel(t.activities, t.panel_targets).select(*ACTIVITY_COLUMNS, "diana_objetivo")
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("diana_objetivo")
-        .parquet(path)
-    )
-    landed = spark.read.parquet(path).groupBy("diana_objetivo").count().collect()
-    log.info("raw rows per panel name: %s", {r["diana_objetivo"]: r["count"] for r in landed})
-    # The raw folder is shared and rewritten by later runs, so the result is the selection
-    # itself (over the immutable landed tables), not a listing of that folder.
-    return rows
+    rows.write.partitionBy("diana_objetivo").parquet(path)
+    landed = spark.read.schema(rows.schema).parquet(path)
+    counts = landed.groupBy("diana_objetivo").count().collect()
+    log.info("raw rows per panel name in %s: %s", path, {r["diana_objetivo"]: r["count"] for r in counts})
+    return landed
+
+
+def raw_datasets(spark: SparkSession, base: str) -> DataFrame:
+    """The current raw dataset of every panel name: the rows of the latest landing that had any."""
+    landings = spark.read.parquet(base)
+    latest = landings.groupBy("diana_objetivo").agg(F.max("landing").alias("landing"))
+    return landings.join(latest, ["diana_objetivo", "landing"], "left_semi").drop("landing")
 
 
 def gold_activity_summary(spark: SparkSession, folder: str, table: str = "moleculas_alzheimer") -> DataFrame:
@@ -396,9 +399,13 @@ def target_potency_stats(spark: SparkSession, folder: str) -> DataFrame:
         F.max("pchembl").alias("max_pchembl"),
         F.avg("pchembl").alias("mean_pchembl"),
     )
-    med_p = exact_median(rows, ["diana_objetivo"], "pchembl").withColumnRenamed("median", "median_pchembl")
-    med_i = exact_median(rows, ["diana_objetivo"], "ic50_nm").withColumnRenamed("median", "median_ic50_nm")
-    return base.join(med_p, "diana_objetivo", "left").join(med_i, "diana_objetivo", "left")
+    measures = ("pchembl", "ic50_nm")
+    each = F.explode(F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures)))
+    medians = exact_median(rows.select("diana_objetivo", each.alias("m")).select("diana_objetivo", "m.*"), ["diana_objetivo", "measure"], "value")
+    wide = medians.groupBy("diana_objetivo").agg(
+        *(F.max(F.when(F.col("measure") == m, F.col("median"))).alias(f"median_{m}") for m in measures)
+    )
+    return base.join(wide, "diana_objetivo", "left")
 
 
 def yearly_activity_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -453,7 +460,7 @@ def activity_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     broadcast panel and conditional counts); the candidate count from the rollup.
     """
     t = Tables(spark, folder)
-    tags = A.panel_with_ids(t.panel_targets).select("target_chembl_id", F.lit(True).alias("_panel"))
+    tags = A.panel_with_ids(t.panel_targets).select("target_chembl_id").distinct().withColumn("_panel", F.lit(True))
     tagged = t.activities.join(tags, "target_chembl_id", "left")
     selected = F.coalesce(F.col("_panel"), F.lit(False)) & F.coalesce(A.is_selected_measurement(), F.lit(False))
     flow = tagged.agg(
@@ -529,7 +536,10 @@ def sample_gene_activities(spark: SparkSession, folder: str, gene: str = DEFAULT
         )
         .limit(k)
     )
-    path = run_dir(spark, "sample_gene_activities")
-    write_csv(sample, path)
-    return sample
+    base = run_dir(spark, "sample_gene_activities")
+    write_parquet(sample, f"{base}/table")
+    table = spark.read.parquet(f"{base}/table")
+    write_csv(table, f"{base}/csv")
+    log.info("sample of %s: %s", gene, base)
+    return table
 

@@ -13,15 +13,16 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..functions import lenient_number, round_exact
+from ..functions import lenient_number, round_exact, score_map_from_text
 from ..operators import activities as A
 from ..operators import associations as AS
 from ..operators import drugs as D
 from ..schemas import CATEGORY_GENETIC, DEFAULT_DISEASE, TIER_VERY_HIGH
-from ..session import run_dir
+from ..session import lasting_dir, run_dir, versions
 from ..sources.responses import association_occurrences, association_page_status, drug_records, drug_response_status
-from ..sources.sinks import replace_table, write_csv, write_parquet
+from ..sources.sinks import read_csv_text, replace_table, write_csv, write_parquet
 from ..sources.tables import Tables
 from .activity_jobs import SILVER_ACTIVITIES_SQL
 
@@ -106,6 +107,12 @@ ORDER BY disease_id, score_overall DESC, ensembl_id
 """
 
 
+TOP_TARGETS_RELOAD_SQL = f"""
+SELECT * REPLACE (nullif(gene_symbol, '') AS gene_symbol, nullif(gene_name, '') AS gene_name)
+FROM ({TOP_TARGETS_SQL}) t
+"""
+
+
 def _landscape_sql(genetic: str, clinical: str, literature: str) -> str:
     return f"""
 SELECT *, CASE WHEN genetic_score > 0.3 THEN '{AS.CATEGORY_GENETIC}'
@@ -279,9 +286,9 @@ def occurrences(spark: SparkSession, folder: str) -> DataFrame:
     return association_occurrences(Tables(spark, folder).association_pages)
 
 
-def current_associations(spark: SparkSession, folder: str) -> DataFrame:
-    """The current association of each disease and target (with ``row_pos`` kept)."""
-    return AS.latest(occurrences(spark, folder))
+def current_associations(spark: SparkSession, folder: str, carry: list[str] | None = None) -> DataFrame:
+    """The current association of each disease and target, with all columns or those of ``carry``."""
+    return AS.latest(occurrences(spark, folder), carry=carry)
 
 
 def require_usable(pages: DataFrame, requested: DataFrame) -> None:
@@ -335,9 +342,15 @@ def merge_associations(spark: SparkSession, pages: DataFrame, table: str | None,
 
 
 def latest_associations(spark: SparkSession, folder: str) -> DataFrame:
-    """The associations table: each disease–target pair from its most recent usable fetch."""
-    pages = Tables(spark, folder).association_pages
-    table = merge_associations(spark, pages, None, run_dir(spark, "associations"))
+    """The associations table: each disease–target pair from its most recent usable fetch.
+
+    The landed pages are merged into the table that earlier runs over this folder left, and the
+    result is its next version.
+    """
+    base = lasting_dir(spark, "associations", folder)
+    stored, number = versions(spark, base)
+    log.info("associations table: %s/version=%d", base, number)
+    table = merge_associations(spark, Tables(spark, folder).association_pages, stored, f"{base}/version={number}")
     return table.select(*AS.LATEST_COLUMNS)
 
 
@@ -357,6 +370,21 @@ def top_targets(spark: SparkSession, folder: str, n: int = 100, diseases: list[s
     return ordered
 
 
+def top_targets_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """The top-targets file read back with typed columns and its evidence scores as a map.
+
+    The file is a headed CSV with the scores as JSON text.  Text columns come back as written,
+    with null for an empty field.
+    """
+    top = AS.top_targets(_ranked_input(spark, folder, None), 100)
+    path = run_dir(spark, "top_targets_file")
+    write_csv(top, path)
+    log.info("top-targets file: %s", path)
+    nested = [f.name for f in top.schema.fields if isinstance(f.dataType, T.MapType)]
+    declared = T.StructType([T.StructField(f.name, T.StringType() if f.name in nested else f.dataType) for f in top.schema.fields])
+    return read_csv_text(spark, path, declared).withColumns({c: score_map_from_text(c) for c in nested})
+
+
 def _landscape(spark, folder, n=50, by="datasource", diseases=None) -> DataFrame:
     return AS.landscape(_ranked_input(spark, folder, diseases), n, by)
 
@@ -388,7 +416,7 @@ def landscape_category_counts(spark: SparkSession, folder: str) -> DataFrame:
 def panel_evidence(spark: SparkSession, folder: str, disease: str = DEFAULT_DISEASE, n: int = 25) -> DataFrame:
     """Each panel gene's overall score for ``disease`` when among its top ``n`` targets, else 0."""
     t = Tables(spark, folder)
-    assoc = current_associations(spark, folder).where(F.col("disease_id") == disease)
+    assoc = current_associations(spark, folder, ["score"]).where(F.col("disease_id") == disease)
     top = AS.rank_within_disease(assoc, n).select("target_id", "score")
     return t.panel_targets.join(top, t.panel_targets["ensembl_id"] == top["target_id"], "left").select(
         "diana_objetivo",
@@ -410,7 +438,7 @@ def association_datasource_matrix(spark: SparkSession, folder: str) -> DataFrame
 def disease_target_counts(spark: SparkSession, folder: str, strong: float = 0.5) -> DataFrame:
     """Per listed disease: current associated targets, strong ones and the best score."""
     t = Tables(spark, folder)
-    per = current_associations(spark, folder).groupBy("disease_id").agg(
+    per = current_associations(spark, folder, ["score"]).groupBy("disease_id").agg(
         F.count(F.lit(1)).alias("n_targets"),
         F.count_if(F.col("score") >= strong).alias("n_strong"),
         F.max("score").alias("max_score"),
@@ -469,17 +497,27 @@ def merge_known_drugs(spark: SparkSession, responses: DataFrame, table: str | No
 
 
 def latest_known_drugs(spark: SparkSession, folder: str) -> DataFrame:
-    """The known-drugs table: each target's records from its most recent valid response."""
-    table = merge_known_drugs(spark, Tables(spark, folder).drug_responses, None, run_dir(spark, "known_drugs"))
+    """The known-drugs table: each target's records from its most recent valid response.
+
+    The landed responses are merged into the table that earlier runs over this folder left, and
+    the result is its next version.
+    """
+    base = lasting_dir(spark, "known_drugs", folder)
+    stored, number = versions(spark, base, done="records/_SUCCESS")
+    log.info("known-drugs table: %s/version=%d", base, number)
+    table = merge_known_drugs(spark, Tables(spark, folder).drug_responses, stored, f"{base}/version={number}")
     return table.select(*D.LATEST_DRUG_COLUMNS)
 
 
 def target_drugs(spark: SparkSession, folder: str) -> DataFrame:
     """Each classified top target paired with its current drug records; written as CSV."""
     pairs = D.pair_with_targets(_landscape(spark, folder), _current_drugs(spark, folder))
-    path = run_dir(spark, "target_drugs")
-    write_csv(pairs, path)
-    return pairs
+    base = run_dir(spark, "target_drugs")
+    write_parquet(pairs, f"{base}/table")
+    table = spark.read.parquet(f"{base}/table")
+    write_csv(table, f"{base}/csv")
+    log.info("target-drug pairs: %s", base)
+    return table
 
 
 def drug_phase_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -530,10 +568,13 @@ def classified_target_potency(spark: SparkSession, folder: str) -> DataFrame:
     measured = (
         t.activities.where(A.is_selected_measurement() & F.col("molecule_chembl_id").isNotNull() & (p > 0))
         .select("target_chembl_id", "molecule_chembl_id", p.alias("p"))
+        # One row per molecule and target before the join, so a target with many rows stays small.
+        .groupBy("target_chembl_id", "molecule_chembl_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("p").alias("p"))
         .join(mapping, "target_chembl_id", "inner")
         .groupBy("ensembl_id")
         .agg(
-            F.count(F.lit(1)).alias("n_measurements"),
+            F.sum("n").alias("n_measurements"),
             F.count_distinct("molecule_chembl_id").alias("n_molecules"),
             F.max("p").alias("best_pchembl"),
         )

@@ -39,8 +39,7 @@ def pchembl_regressor(spark: SparkSession, folder: str) -> DataFrame:
 
 def association_score_regressor(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted overall association score of each held-out disease–target pair."""
-    assoc = current_associations(spark, folder).where(F.col("score").isNotNull())
-    rows = assoc.withColumn("_test", L.held_out_pair())
-    model = L.fit_score_regressor(rows.where(~F.col("_test")))
+    rows = current_associations(spark, folder, ["score", "datatype_scores"]).withColumn("_test", L.held_out_pair())
+    model = L.fit_score_regressor(rows.where(~F.col("_test") & F.col("score").isNotNull()))
     pred = L.predict_score(model, rows.where(F.col("_test")))
     return pred.select("disease_id", "target_id", "score", F.col("prediction").alias("predicted_score"))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ..operators import activities as A
 from ..operators.dedupe import collapse_repeats, duplicate_report
 from ..operators.quantiles import approx_quantiles
-from ..operators.sampling import bernoulli_sample
+from ..operators.sampling import stratified_sample
 from ..session import run_dir
 from ..sources.sinks import read_csv_text, write_csv, write_parquet
 from ..sources.tables import Tables
@@ -109,7 +109,7 @@ def approx_pchembl_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_association_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of current association scores per disease."""
-    q = approx_quantiles(current_associations(spark, folder), ["disease_id"], "score", {"p50_score": 0.5, "p90_score": 0.9})
+    q = approx_quantiles(current_associations(spark, folder, ["score"]), ["disease_id"], "score", {"p50_score": 0.5, "p90_score": 0.9})
     return q.withColumnRenamed("n_rows", "n_targets")
 
 
@@ -131,9 +131,9 @@ def approx_frequent_molecules(spark: SparkSession, folder: str, support: float =
 
 
 def stratified_activity_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A reproducible Bernoulli sample of silver rows at the same rate in every panel target."""
+    """A reproducible sample of silver rows: the same share of each panel target, rounded up."""
     t = Tables(spark, folder)
-    return bernoulli_sample(A.published(A.silver(t.activities, t.panel_targets)), fraction, seed)
+    return stratified_sample(A.published(A.silver(t.activities, t.panel_targets)), "diana_objetivo", fraction, seed)
 
 
 def silver_incremental_merge(

@@ -7,6 +7,7 @@ setting (a laptop or a test run) gets a fresh temporary folder, set as its check
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -37,6 +38,31 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def lasting_dir(spark: SparkSession, job: str, folder: str) -> str:
+    """The folder where ``job`` keeps what it has made of ``folder``, the same in every session."""
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or shared_root(spark)
+    return f"{root.rstrip('/')}/{job}/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def file_system(spark: SparkSession, path: str):
+    """Spark's file system and path objects for ``path``, whatever store it is in."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
+def versions(spark: SparkSession, base: str, prefix: str = "version=", done: str = "_SUCCESS") -> tuple[str | None, int]:
+    """(newest finished version under ``base`` or None, number for the next one).
+
+    A version is a folder ``<prefix><number>``; it is finished once it holds the file ``done``.
+    Versions are never changed or removed here, so results that were read from one stay valid.
+    """
+    store, at = file_system(spark, base)
+    names = [s.getPath().getName() for s in store.listStatus(at)] if store.exists(at) else []
+    numbers = sorted(int(n[len(prefix) :]) for n in names if n.startswith(prefix))
+    finished = [n for n in numbers if store.exists(file_system(spark, f"{base}/{prefix}{n}/{done}")[1])]
+    return f"{base}/{prefix}{finished[-1]}" if finished else None, (numbers[-1] + 1 if numbers else 1)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the shared checkpoint folder and continue from there.
 

@@ -15,10 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions import lenient_number
 from ..operators import activities as A
 from ..operators.molecules import first_name, targets_in_panel_order
-from ..session import run_dir
+from ..session import lasting_dir
 from ..sources.tables import Tables, table_path
 from .sources import activity_stream
-from .upserts import batch_writer, current_rows
+from .upserts import batch_writer, compact, current_rows
 
 # How long a landing day stays open for late records (records land up to 45 days late).
 DAY_LATENESS = "46 days"
@@ -133,7 +133,7 @@ def read_daily_counts(spark: SparkSession, table: str) -> DataFrame:
 
 def silver_activities_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Silver layer maintained from the landed activities read as a stream, until caught up."""
-    base = run_dir(spark, "silver_stream")
+    base = lasting_dir(spark, "silver_stream", folder)
     panel = Tables(spark, folder).panel_targets
     q = start_silver_stream(spark, table_path(folder, "activities"), panel, f"{base}/table", f"{base}/checkpoint")
     q.awaitTermination()
@@ -142,18 +142,20 @@ def silver_activities_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def molecule_profile_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per-molecule profile kept current from the streamed activities, until caught up."""
-    base = run_dir(spark, "profile_stream")
+    base = lasting_dir(spark, "profile_stream", folder)
     panel = Tables(spark, folder).panel_targets
     q = start_profile_stream(spark, table_path(folder, "activities"), panel, f"{base}/table", f"{base}/checkpoint")
     q.awaitTermination()
+    compact(spark, f"{base}/table", ["id_farmaco"])
     return read_profile(spark, f"{base}/table")
 
 
 def daily_extract_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Landed records per UTC day and target, kept current from the stream, until caught up."""
-    base = run_dir(spark, "daily_counts_stream")
+    base = lasting_dir(spark, "daily_counts_stream", folder)
     q = start_daily_counts_stream(spark, table_path(folder, "activities"), f"{base}/table", f"{base}/checkpoint")
     q.awaitTermination()
+    compact(spark, f"{base}/table", ["day", "target_chembl_id"])
     return read_daily_counts(spark, f"{base}/table")
 
 

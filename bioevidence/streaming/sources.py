@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import ACTIVITY
+from ..session import file_system
 
 
 def activity_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -16,8 +17,8 @@ def activity_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(ACTIVITY).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = spark.read.schema(ACTIVITY).parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1]):
+    store, at = file_system(spark, path)
+    if store.getFileStatus(at).isFile():
         parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).load(parent)
     return reader.load(path)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from bioevidence.plans import activity_jobs as AJ
 from bioevidence.plans import association_jobs as SJ
 from bioevidence.plans import quality_jobs as QJ
 
@@ -87,23 +89,45 @@ def test_frequent_molecules_bounds(spark, folder):
         assert abs(est - counts[m]) <= math.ceil(0.0001 * total)
 
 
-def test_sample_is_reproducible_sub_multiset_with_bounded_size(spark, folder):
+def test_sample_takes_an_exact_share_whatever_the_file_splits(spark, folder):
     from collections import Counter
 
+    from bioevidence.operators.sampling import stratified_sample
     from bioevidence.plans.activity_jobs import SILVER_ACTIVITIES_SQL
 
-    a = [tuple(r) for r in QJ.stratified_activity_sample(spark, folder, 0.05, seed=3).collect()]
-    b = [tuple(r) for r in QJ.stratified_activity_sample(spark, folder, 0.05, seed=3).collect()]
-    assert sorted(a, key=repr) == sorted(b, key=repr)
     silver = [tuple(r) for r in duck(folder).execute(SILVER_ACTIVITIES_SQL).fetchall()]
-    have = Counter(silver)
-    for row, k in Counter(a).items():
-        assert have[tuple(row)] >= k, row
-    per = Counter(r[0] for r in silver)
-    got = Counter(r[0] for r in a)
-    for d, n in per.items():
-        fn = 0.05 * n
-        assert fn - 4 * math.sqrt(fn) - 1 <= got[d] <= fn + 4 * math.sqrt(fn) + 1
+    have, per = Counter(silver), Counter(r[0] for r in silver)
+    got = Counter(tuple(r) for r in QJ.stratified_activity_sample(spark, folder, 0.05, seed=3).collect())
+    assert all(have[row] >= k for row, k in got.items())
+    assert Counter(r[0] for r in got.elements()) == {d: -(-5 * n // 100) for d, n in per.items()}
+    rows = AJ.silver_activities(spark, folder)
+    for df in (rows.repartition(1), rows.repartition(9).orderBy(F.rand(1))):
+        assert Counter(tuple(r) for r in stratified_sample(df, "diana_objetivo", 0.05, 3).collect()) == got
+    assert Counter(tuple(r) for r in stratified_sample(rows, "diana_objetivo", 0.05, 4).collect()) != got
+
+
+def test_sample_numbers_repeated_rows(spark):
+    from bioevidence.operators.sampling import stratified_sample
+
+    df = spark.createDataFrame([("a", 1, None)] * 700 + [("a", None, 1)] * 300 + [(None, 2, 2)] * 3, "s string, x int, y int")
+    got = stratified_sample(df, "s", 0.1, 1)
+    assert got.where("s = 'a'").count() == 100 and got.where("s is null").count() == 1
+    assert 50 <= got.where("x = 1").count() <= 85
+
+
+def test_median_counts_a_repeated_value_once(spark):
+    from bioevidence.operators import quantiles
+
+    rows = spark.range(100_000).selectExpr("'g' as g", "if(id < 90000, 5.0D, cast(id as double)) as v")
+    counted = []
+    original = quantiles.cut_lineage
+    quantiles.cut_lineage = lambda df: counted.append(original(df)) or counted[-1]
+    try:
+        assert quantiles.exact_median(rows, ["g"], "v", partitions=16).first()["median"] == 5.0
+    finally:
+        quantiles.cut_lineage = original
+    assert counted[1].count() == 10_001
+    assert counted[1].groupBy("_pid").count().agg(F.max("count")).first()[0] < 3_000
 
 
 def test_exact_median_with_a_hot_group_ties_and_both_parities(spark):

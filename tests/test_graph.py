@@ -78,3 +78,20 @@ def test_pagerank_matches_exact_fixed_point(spark):
     for t, (rank, degree) in got.items():
         assert abs(rank - exact[t]) <= 1e-6 * exact[t]
         assert degree == len({m for m, x in edges if x == t})
+
+
+def test_long_chains_shrink_in_few_rounds(spark, monkeypatch):
+    from bioevidence.operators import components as C
+
+    rounds, original = [], C.cut_lineage
+    monkeypatch.setattr(C, "cut_lineage", lambda df: rounds.append(1) or original(df))
+    chain = spark.range(1, 3000).selectExpr("id as a", "id - 1 as b").unionAll(spark.createDataFrame([(5000, 5001), (7, 7), (None, 9)], "a long, b long"))
+    got = {r.node: r.component for r in C.connected_components(chain).collect()}
+    assert got == {i: 0 for i in range(3000)} | {5000: 5000, 5001: 5000}
+    assert len(rounds) <= 16
+
+
+def test_molecules_with_the_same_targets_are_one_node(spark):
+    edges = spark.createDataFrame([(f"m{i}", t) for i in range(50) for t in ("A", "B")] + [("x", "A")], "m string, t string")
+    got = sorted(tuple(r) for r in G.molecule_classes(edges).collect())
+    assert got == [("m0", "A", 2, 50), ("m0", "B", 2, 50), ("x", "A", 1, 1)]

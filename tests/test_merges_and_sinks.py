@@ -90,6 +90,9 @@ def test_extract_panel_keeps_datasets_of_names_without_rows(spark, folder, tmp_p
     second = AJ.extract_panel_activities(spark, other, out=out)
     assert keep not in {r[0] for r in second.select("diana_objetivo").distinct().collect()}
     assert spark.read.parquet(out).where(F.col("diana_objetivo") == keep).count() == before
+    current = AJ.raw_datasets(spark, out)
+    assert current.where(F.col("diana_objetivo") == keep).count() == before
+    assert _bag(current.where(F.col("diana_objetivo") != keep).select(*second.columns)) == _bag(second)
     again = AJ.extract_panel_activities(spark, other, out=out)
     assert _bag(again) == _bag(second)
 
@@ -123,3 +126,38 @@ def test_panel_files_skip_absent_and_align_by_name(spark):
     rows = sorted(tuple(r) for r in got.select("diana_objetivo", "activity_id", "molecule_chembl_id", "standard_value").collect())
     assert rows == [("AAA", "1", "m1", "5"), ("AAA", "2", "m2", None), ("CCC", "3", None, "7")]
     assert read_panel_files(spark, base, ["XXX", "YYY"]) is None
+
+
+def test_later_runs_merge_into_the_stored_tables(spark, folder):
+    """New pages and responses land between two runs over the same folder; the tables keep what left it."""
+    landing, t = _fresh(), Tables(spark, folder)
+    jobs = {"association_pages": SJ.latest_associations, "drug_responses": SJ.latest_known_drugs}
+    for table, job in jobs.items():
+        landed, half = getattr(t, table), F.col("response_id") % 2 == 0
+        landed.where(half).write.parquet(f"{landing}/{table}.parquet")
+        first = job(spark, landing)
+        kept = _bag(first)
+        landed.where(~half).write.mode("overwrite").parquet(f"{landing}/{table}.parquet")
+        spark.catalog.refreshByPath(f"{landing}/{table}.parquet")
+        assert _bag(job(spark, landing)) == _bag(job(spark, folder)) != kept
+        assert _bag(first) == kept
+
+
+def test_target_file_reloads_as_the_table(spark, folder):
+    want = SJ.top_targets(spark, folder)
+    got = SJ.top_targets_reload(spark, folder)
+    assert got.dtypes == want.dtypes
+    assert _bag(got) == _bag(want.replace("", None, ["gene_symbol", "gene_name"]))
+
+
+def test_job_fails_for_a_disease_without_pages_and_for_an_unknown_gene(spark, folder):
+    pages = Tables(spark, folder).association_pages
+    with pytest.raises(LookupError, match="EFO_none"):
+        SJ.require_usable(pages, spark.createDataFrame([("EFO_none",)], "disease_id string"))
+    with pytest.raises(LookupError, match="no such gene"):
+        AJ.sample_gene_activities(spark, folder, gene="no such gene")
+
+
+def test_catalog_table_is_replaced_by_a_second_run(spark, folder):
+    first = {tuple(r) for r in AJ.gold_activity_summary(spark, folder, "replaced_by_test").collect()}
+    assert {tuple(r) for r in AJ.gold_activity_summary(spark, folder, "replaced_by_test").collect()} == first

@@ -11,6 +11,7 @@ import pytest
 from bioevidence.operators import activities as A
 from bioevidence.operators import associations as AS
 from bioevidence.operators import molecules as M
+from bioevidence.plans import association_jobs
 from bioevidence.sources.responses import association_occurrences
 from bioevidence.sources.tables import Tables
 
@@ -52,19 +53,12 @@ def test_top_n_limits_each_task_before_the_shuffle(tables):
     assert "WindowGroupLimit" in plan(top)
 
 
-def test_graph_step_broadcasts_target_state_and_never_shuffles_edges_by_target(spark, tables):
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
+def test_disease_filter_reaches_the_scan_of_the_pages(spark):
+    rows = association_jobs.current_associations(spark, data_dir("sf0.01"), ["score"]).where("disease_id = 'X'")
+    scan = next(part for part in plan(rows).split("\n\n") if "PushedFilters" in part)
+    assert "EqualTo" in scan and "disease.id" in scan
 
-    from bioevidence.operators import graph as G
 
-    e = G._cached_by_molecule(G.measurement_edges(tables.activities))
-    state = e.select("t").distinct().withColumn("label", F.col("t"))
-    per_edge = e.join(G._target_side(state, 10), "t")
-    step = per_edge.select("t", F.min("label").over(Window.partitionBy("m")).alias("label")).groupBy("t").agg(
-        F.min("label").alias("label")
-    )
-    text = plan(step)
-    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
-    # The only shuffle keyed by target carries per-target partial minima, after the window.
-    assert len(re.findall(r"Arguments: hashpartitioning\(t#", text)) <= 2
+def test_counting_targets_builds_and_shuffles_no_score_maps(spark):
+    text = plan(association_jobs.disease_target_counts(spark, data_dir("sf0.01")))
+    assert "map_from_entries" not in text and "datatype_scores" not in text and "target_classes" not in text

@@ -60,3 +60,36 @@ def test_daily_counts_stream_counts_late_rows_in_their_day(spark, landing):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _run_twice(lambda src, sink, ck, **kw: ST.start_daily_counts_stream(spark, src, sink, ck, **kw), landing_dir, base)
     assert_same(ST.read_daily_counts(spark, f"{base}/out"), duck(folder), ST.DAILY_EXTRACT_COUNTS_STREAM_SQL)
+
+
+def _activities_on(spark, folder, day, n, first_id):
+    """``n`` made-up copies of one landed record, landed at noon of ``day``."""
+    one = Tables(spark, folder).activities.limit(1)
+    copies = one.withColumn("activity_id", F.explode(F.sequence(F.lit(first_id), F.lit(first_id + n - 1)))).withColumn("activity_id", F.col("activity_id").cast("long"))
+    return copies.withColumn("extracted_at", F.lit(f"{day} 12:00:00").cast("timestamp_ntz")).coalesce(1)
+
+
+def test_registered_stream_resumes_and_counts_late_rows_in_their_day(spark):
+    """Files land between runs: late ones within the allowed lateness count, older ones are dropped."""
+    folder, landing = data_dir("odd"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    got = []
+    for i, (day, n) in enumerate([("2026-03-01", 5), ("2026-02-10", 3), ("2026-03-02", 1), ("2025-06-01", 4)]):
+        _activities_on(spark, folder, day, n, 100 * i).write.mode("append").parquet(f"{landing}/activities.parquet")
+        got.append({str(r.day): r.n_rows for r in ST.daily_extract_counts_stream(spark, landing).collect()})
+    assert got[0] == {"2026-03-01": 5}
+    assert got[1] == {"2026-03-01": 5, "2026-02-10": 3}
+    assert got[3] == got[2] == {"2026-03-01": 5, "2026-02-10": 3, "2026-03-02": 1}
+
+
+def test_compacted_updates_give_the_same_table(spark):
+    from bioevidence.streaming import upserts as U
+
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    write, want = U.batch_writer(path), {}
+    for batch in range(7):
+        rows = [(k, batch * 10 + k) for k in range(batch, batch + 3)]
+        want |= dict(rows)
+        write(spark.createDataFrame(rows, "k int, v int"), batch)
+        U.compact(spark, path, ["k"], batches=3)
+        assert dict(tuple(r) for r in U.current_rows(spark, path, ["k"]).collect()) == want
+    assert U._since_base(spark, path)[0].select("batch_id").distinct().count() < 3
