@@ -41,6 +41,7 @@ def ranked(df: DataFrame, *order: Column) -> DataFrame:
         (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"),
         F.sum("n").over(everything).alias("all_rows"),
     )
-    placed = rows.join(offsets, part == offsets.range_no)
+    # One row of three numbers per sorted range, so the rows themselves need no second shuffle.
+    placed = rows.join(F.broadcast(offsets), part == offsets.range_no)
     rank = F.col("before") + F.col("rank").bitwiseAND((1 << 33) - 1)
     return placed.withColumn("rank", rank).drop("range_no", "before")
