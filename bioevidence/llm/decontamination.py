@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from bioevidence.llm.tables import documents
 
 Q = 12
-PIECE = 128
-STRIDE = 64
+# About 13 words, long enough that unrelated texts don't share them by chance.
+PIECE = 64
+STRIDE = 32
 EDITS_PER_LETTER = 0.05
 MIN_LETTERS = 40
 TEXT_AT_ONCE = 1 << 22
@@ -167,9 +168,10 @@ def passage_finders(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> lis
 def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, edits, start) for each benchmark item found in each document.
 
-    A document holds an item if it holds a piece of up to 128 of its letters and digits with at
-    most one edit in twenty.  ``start`` counts the letters before the passage.  Null and empty
-    texts hold nothing, repeated rows are reported each, and other columns are ignored.
+    A document holds an item if it holds a piece of 64 of its letters and digits, or the whole of a
+    shorter item, with at most one edit in twenty.  ``start`` counts the letters before the
+    passage.  Null and empty texts hold nothing, repeated rows are reported each, and other columns
+    are ignored.
     """
     parts = [docs.select("doc_id", F.inline(find("text"))) for find in passage_finders(benchmark)]
     found = parts[0]

@@ -185,6 +185,13 @@ def test_passages_are_found_with_few_edits_only(spark):
     assert decontamination.leaked_passages(documents(spark, empty=True), benchmark).count() == 0
 
 
+def test_half_an_item_is_enough():
+    items = [(i, prose(100 + i, 60)) for i in range(30)]
+    halves = [" ".join([prose(i, 50), *text.split()[i : i + 30], prose(i + 60, 50)]) for i, text in items]
+    found = decontamination.PassageIndex(items).search(halves)
+    assert [[hit[0] for hit in hits] for hits in found] == [[i] for i, _ in items]
+
+
 def test_banded_alignment_equals_plain_edit_distance():
     rng = random.Random(2)
     for _ in range(60):
