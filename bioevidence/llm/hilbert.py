@@ -10,14 +10,17 @@ from __future__ import annotations
 
 from os.path import commonprefix
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bioevidence.llm.tables import documents, ranked, stored
+from bioevidence.llm.tables import documents, stored
 from bioevidence.llm.text import n_bytes
 
 BITS = 5
+# At most 2**15 cells, and about as many parts of cells as PARTS more.
+CELL_BITS = 15
+PARTS = 1 << 13
 CODE_BYTES = 7
 
 
@@ -102,17 +105,36 @@ def on_curve(df: DataFrame, by: list[str], bits: int = BITS) -> DataFrame:
 def hilbert_shards(df: DataFrame, by: list[str], n_shards: int, key: str) -> DataFrame:
     """``df`` with ``shard`` (0 to n_shards - 1), its gapless ``slot`` there, and the ``curve`` index.
 
-    Rows are ordered by the Hilbert index over the columns ``by``, ties by ``key``, and cut into
-    runs whose row counts differ by one at most.  Rows equal in both follow each other in any
-    order, repeated rows are kept, and nulls sort first.  Columns of ``df`` named shard, slot,
-    curve, rank or all_rows are replaced or dropped.
+    Rows are ordered by the Hilbert index over the columns ``by`` and cut into runs whose row
+    counts differ by one at most.  Rows of one cell follow each other in an order that depends on
+    ``key`` alone, repeated keys in any order.  Nulls sort first.  Columns of ``df`` named shard,
+    slot or curve are replaced.
+
+    A cell with many rows is cut into parts by a hash of the key.  The number of parts has a fixed
+    bound, so their row counts are added up in one place and sent to all tasks.  The rows
+    themselves are shuffled once.
     """
-    df = df.drop("shard", "slot", "curve", "rank", "all_rows")
-    placed = ranked(on_curve(df, by), F.col("curve"), F.col(key))
-    shard = F.expr(f"rank * {n_shards} div all_rows")
-    first = F.expr(f"(shard * all_rows + {n_shards - 1}) div {n_shards}")
+    placed = on_curve(df.drop("shard", "slot", "curve"), by, min(BITS, CELL_BITS // len(by)))
+    cells = stored(placed.groupBy("curve").agg(F.count("*").alias("n")), "curve_cells")
+    all_rows = cells.agg(F.sum("n")).first()[0] or 1
+    parts = cells.select(F.col("curve").alias("_cell"), F.ceil(F.col("n") * PARTS / all_rows).alias("_parts"))
+    cut = placed.join(F.broadcast(parts), F.col("curve") == F.col("_cell"), "left")
+    cut = cut.withColumn("_part", F.pmod(F.xxhash64(key), "_parts")).drop("_cell", "_parts")
+    sizes = cut.groupBy(F.col("curve").alias("_cell"), F.col("_part").alias("_of")).agg(F.count("*").alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_cell", "_of")) - F.col("_n")
+    offsets = stored(sizes.select("_cell", "_of", before.alias("_before")), "curve_offsets")
+    # Sorted ranges already keep each part together, so numbering its rows needs no other shuffle.
+    within = F.row_number().over(Window.partitionBy("curve", "_part").orderBy(key))
+    numbered = cut.repartitionByRange("curve", "_part").withColumn("_within", within)
+    here = (F.col("curve") == F.col("_cell")) & (F.col("_part") == F.col("_of"))
+    ranked = numbered.join(F.broadcast(offsets), here, "left")
+    ranked = ranked.withColumn("_rank", F.col("_before") + F.col("_within") - 1)
+    shard = F.expr(f"_rank * {n_shards} div {all_rows}")
+    first = F.expr(f"(shard * {all_rows}L + {n_shards - 1}) div {n_shards}")
     return (
-        placed.withColumn("shard", shard.cast("int")).withColumn("slot", F.col("rank") - first).drop("rank", "all_rows")
+        ranked.withColumn("shard", shard.cast("int"))
+        .withColumn("slot", F.col("_rank") - first)
+        .drop("_cell", "_of", "_part", "_before", "_within", "_rank")
     )
 
 
