@@ -42,6 +42,13 @@ def is_selected_measurement(type_col: str = "standard_type", units_col: str = "s
     return (F.col(type_col) == F.lit(SELECTED_TYPE)) & (F.col(units_col) == F.lit(SELECTED_UNITS))
 
 
+def measured_potency(activities: DataFrame) -> DataFrame:
+    """IC50/nM records on any target with a molecule and a positive ``pchembl``, read as in silver."""
+    p = lenient_number("pchembl_value")
+    usable = activities.where(is_selected_measurement() & F.col("molecule_chembl_id").isNotNull() & (p > 0))
+    return usable.select("target_chembl_id", "assay_chembl_id", "molecule_chembl_id", p.alias("pchembl"))
+
+
 def select_panel(activities: DataFrame, panel: DataFrame) -> DataFrame:
     """Panel activities measured as IC50 in nM, tagged with ``diana_objetivo`` and ``panel_pos``.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import lenient_number
 from ..schemas import TIER_VERY_HIGH
-from .activities import panel_with_ids
+from .activities import measured_potency, panel_with_ids
 
 
 def tier_counts(silver_rows: DataFrame) -> DataFrame:
@@ -99,3 +99,24 @@ def assay_summary(activities: DataFrame) -> DataFrame:
             F.avg("_p").alias("mean_pchembl"),
         )
     )
+
+
+def assay_agreement(activities: DataFrame) -> DataFrame:
+    """How far the potencies of every two assays of a target differ over the molecules they share.
+
+    An assay's value for a molecule is its best one, so repeated landings change nothing.  Values
+    are paired within one target and molecule, never across a whole target.
+    """
+    values = (
+        measured_potency(activities)
+        .groupBy("target_chembl_id", "molecule_chembl_id", F.col("assay_chembl_id").alias("assay_a"))
+        .agg(F.max("pchembl").alias("_a"))
+    )
+    others = values.withColumnsRenamed({"assay_a": "assay_b", "_a": "_b"})
+    gap = F.abs(F.col("_a") - F.col("_b"))
+    return (
+        values.join(others, ["target_chembl_id", "molecule_chembl_id"])
+        .where(F.col("assay_a") < F.col("assay_b"))
+        .groupBy("target_chembl_id", "assay_a", "assay_b")
+        .agg(F.count(F.lit(1)).alias("n_shared"), F.avg(gap).alias("mean_abs_diff"), F.max(gap).alias("max_abs_diff"))
+    )

@@ -196,6 +196,25 @@ FROM (SELECT *, TRY_CAST(regexp_replace(pchembl_value, '[^0-9.]', '', 'g') AS DO
 GROUP BY 1, 2
 """
 
+# Positive pChEMBL of IC50/nM records on any target.
+MEASURED_POTENCY_SQL = """
+SELECT * FROM (
+  SELECT target_chembl_id, assay_chembl_id, molecule_chembl_id,
+         TRY_CAST(regexp_replace(pchembl_value, '[^0-9.]', '', 'g') AS DOUBLE) AS pchembl
+  FROM activities
+  WHERE standard_type = 'IC50' AND standard_units = 'nM' AND molecule_chembl_id IS NOT NULL)
+WHERE pchembl > 0
+"""
+
+POTENCY_ASSAY_AGREEMENT_SQL = f"""
+WITH v AS (SELECT target_chembl_id AS t, molecule_chembl_id AS m, assay_chembl_id AS a, max(pchembl) AS p
+           FROM ({MEASURED_POTENCY_SQL}) GROUP BY ALL)
+SELECT x.t AS target_chembl_id, x.a AS assay_a, y.a AS assay_b, count(*) AS n_shared,
+       avg(abs(x.p - y.p)) AS mean_abs_diff, max(abs(x.p - y.p)) AS max_abs_diff
+FROM v x JOIN v y ON x.t = y.t AND x.m = y.m AND x.a < y.a
+GROUP BY ALL
+"""
+
 MOLECULE_PANEL_MATRIX_SQL = f"""
 SELECT id_farmaco,
        avg(pchembl) FILTER (WHERE panel_pos = 1) AS pos1,
@@ -439,6 +458,11 @@ def assay_summary(spark: SparkSession, folder: str) -> DataFrame:
     return S.assay_summary(Tables(spark, folder).activities)
 
 
+def potency_assay_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per target and pair of assays: shared molecules, and the mean and largest potency difference."""
+    return S.assay_agreement(Tables(spark, folder).activities)
+
+
 def molecule_panel_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Molecule by panel position (1 to 4) matrix of mean pChEMBL."""
     return M.panel_matrix(_silver_rows(spark, folder))

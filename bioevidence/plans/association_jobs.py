@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions import lenient_number, round_exact, score_map_from_text
+from ..functions import round_exact, score_map_from_text
 from ..operators import activities as A
 from ..operators import associations as AS
 from ..operators import drugs as D
@@ -24,7 +24,7 @@ from ..session import lasting_dir, run_dir, versions
 from ..sources.responses import association_occurrences, association_page_status, drug_records, drug_response_status
 from ..sources.sinks import read_csv_text, replace_table, write_csv, write_parquet
 from ..sources.tables import Tables
-from .activity_jobs import SILVER_ACTIVITIES_SQL
+from .activity_jobs import MEASURED_POTENCY_SQL, SILVER_ACTIVITIES_SQL
 
 log = logging.getLogger(__name__)
 
@@ -268,6 +268,20 @@ SELECT l.disease_id, l.target_id, l.category, coalesce(s.n, 0) AS n_measurements
 FROM ({TARGET_LANDSCAPE_SQL}) l LEFT JOIN s ON s.ensembl_id = l.target_id
 """
 
+DISEASE_CANDIDATE_MOLECULES_SQL = f"""
+WITH m AS (
+  SELECT t.ensembl_id, a.molecule_chembl_id, avg(a.pchembl) AS mean_p, max(a.pchembl) AS best_p
+  FROM ({MEASURED_POTENCY_SQL}) a JOIN targets t USING (target_chembl_id) GROUP BY ALL)
+SELECT l.disease_id, m.molecule_chembl_id, count(*) AS n_targets,
+       list(l.target_id ORDER BY l.target_id) AS target_ids,
+       sum(l.score * m.mean_p) AS evidence_potency, max(m.best_p) AS best_pchembl
+FROM ({LATEST_ASSOCIATIONS_SQL}) l JOIN diseases d ON d.disease_id = l.disease_id
+JOIN m ON m.ensembl_id = l.target_id
+WHERE l.score IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 2
+ORDER BY l.disease_id, evidence_potency DESC, m.molecule_chembl_id
+"""
+
 CATEGORY_DRUG_COVERAGE_SQL = f"""
 WITH l AS ({TARGET_LANDSCAPE_SQL}), d AS ({LATEST_KNOWN_DRUGS_SQL}),
 pt AS (SELECT target_id, count(*) AS n_records, count(drug_id) > 0 AS has_drug FROM d GROUP BY 1)
@@ -564,13 +578,11 @@ def classified_target_potency(spark: SparkSession, folder: str) -> DataFrame:
     land = _landscape(spark, folder)
     genes = land.select(F.col("target_id").alias("ensembl_id")).distinct()
     mapping = t.targets.select("target_chembl_id", "ensembl_id").join(genes, "ensembl_id", "left_semi")
-    p = lenient_number("pchembl_value")
     measured = (
-        t.activities.where(A.is_selected_measurement() & F.col("molecule_chembl_id").isNotNull() & (p > 0))
-        .select("target_chembl_id", "molecule_chembl_id", p.alias("p"))
+        A.measured_potency(t.activities)
         # One row per molecule and target before the join, so a target with many rows stays small.
         .groupBy("target_chembl_id", "molecule_chembl_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.max("p").alias("p"))
+        .agg(F.count(F.lit(1)).alias("n"), F.max("pchembl").alias("p"))
         .join(mapping, "target_chembl_id", "inner")
         .groupBy("ensembl_id")
         .agg(
@@ -589,6 +601,51 @@ def classified_target_potency(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def disease_candidate_molecules(spark: SparkSession, folder: str, min_targets: int = 2) -> DataFrame:
+    """Molecules that act on several associated targets of a disease, best supported first.
+
+    A molecule's evidence potency adds up, over those targets, the association score times its
+    mean pChEMBL there.  Every listed disease is ranked on its own, and the ranking is also
+    written as a headed CSV with the target ids as JSON text.
+    """
+    t = Tables(spark, folder)
+    genes = t.targets.where(F.col("ensembl_id").isNotNull()).select("target_chembl_id", F.col("ensembl_id").alias("target_id"))
+    per_target = (
+        A.measured_potency(t.activities)
+        # One row per molecule and target before the joins, so a target with many rows stays small.
+        .groupBy("target_chembl_id", "molecule_chembl_id")
+        .agg(F.sum("pchembl").alias("total"), F.count(F.lit(1)).alias("n"), F.max("pchembl").alias("best"))
+        .join(genes, "target_chembl_id")
+        .groupBy("molecule_chembl_id", "target_id")
+        .agg((F.sum("total") / F.sum("n")).alias("mean"), F.max("best").alias("best"))
+    )
+    # Molecules on too few targets can't qualify for any disease.
+    several = (
+        per_target.groupBy("molecule_chembl_id")
+        .agg(F.collect_list(F.struct("target_id", "mean", "best")).alias("on"))
+        .where(F.size("on") >= min_targets)
+        .select("molecule_chembl_id", F.inline("on"))
+    )
+    scored = current_associations(spark, folder, ["score"]).where(F.col("score").isNotNull())
+    scored = scored.join(t.diseases.select("disease_id"), "disease_id", "left_semi").select("disease_id", "target_id", "score")
+    found = (
+        scored.join(several, "target_id")
+        .groupBy("disease_id", "molecule_chembl_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_targets"),
+            F.array_sort(F.collect_list("target_id")).alias("target_ids"),
+            F.sum(F.col("score") * F.col("mean")).alias("evidence_potency"),
+            F.max("best").alias("best_pchembl"),
+        )
+        .where(F.col("n_targets") >= min_targets)
+    )
+    base = run_dir(spark, "disease_candidate_molecules")
+    write_parquet(found, f"{base}/table")
+    ranking = spark.read.parquet(f"{base}/table").orderBy("disease_id", F.desc("evidence_potency"), "molecule_chembl_id")
+    write_csv(ranking, f"{base}/csv")
+    return ranking
+
+
 def panel_target_dossier(spark: SparkSession, folder: str, disease: str = DEFAULT_DISEASE) -> DataFrame:
     """One row per panel gene: silver measurements, potent ones, disease score and drug records."""
     t = Tables(spark, folder)
