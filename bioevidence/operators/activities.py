@@ -46,7 +46,7 @@ def measured_potency(activities: DataFrame) -> DataFrame:
     """IC50/nM records on any target with a molecule and a positive ``pchembl``, read as in silver."""
     p = lenient_number("pchembl_value")
     usable = activities.where(is_selected_measurement() & F.col("molecule_chembl_id").isNotNull() & (p > 0))
-    return usable.select("target_chembl_id", "assay_chembl_id", "molecule_chembl_id", p.alias("pchembl"))
+    return usable.select("target_chembl_id", "assay_chembl_id", "molecule_chembl_id", "canonical_smiles", p.alias("pchembl"))
 
 
 def select_panel(activities: DataFrame, panel: DataFrame) -> DataFrame:
