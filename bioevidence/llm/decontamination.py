@@ -1,10 +1,10 @@
 """Find benchmark passages in documents, also lightly edited ones.
 
-Texts are reduced to lower-case letters and digits and benchmark items are cut into overlapping
-pieces.  If a piece occurs with at most k edits, it shares at least ``length - q + 1 - k * q``
-runs of q characters with that place, and all of them lie within k diagonals.  So shared runs
-are counted in overlapping diagonal bands, bands under the bound are dropped, and a banded
-alignment settles the others.
+Texts are reduced to lower-case letters and digits.  A document holds an item if any window of
+the item, wherever it starts, occurs there with at most k edits.  Such a place shares at least
+``length - q + 1 - k * q`` runs of q characters with the window, and all of them lie within k
+diagonals.  So shared runs are counted in overlapping diagonal bands, windows under the bound are
+dropped, and a banded alignment settles the others.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +21,11 @@ from bioevidence.llm.tables import documents
 
 Q = 12
 # About 13 words, long enough that unrelated texts don't share them by chance.
-PIECE = 64
-STRIDE = 32
+WINDOW = 64
 EDITS_PER_LETTER = 0.05
 MIN_LETTERS = 40
-TEXT_AT_ONCE = 1 << 22
+TEXT_AT_ONCE = 1 << 20
+WINDOWS_AT_ONCE = 1 << 12
 BLOCK_BYTES = 16 << 20
 FILTER_BITS = 22
 NOT_LETTERS = bytes(b for b in range(128) if not chr(b).isalnum())
@@ -36,14 +37,6 @@ def letters(text: str | None) -> bytes:
     return (text or "").lower().encode("utf-8", "replace").translate(None, NOT_LETTERS)
 
 
-def pieces(item: bytes) -> list[bytes]:
-    """Overlapping pieces that cover the item; itself if it is short, none if it is too short to tell."""
-    if len(item) < MIN_LETTERS:
-        return []
-    starts = [*range(0, max(1, len(item) - PIECE), STRIDE), max(0, len(item) - PIECE)]
-    return [item[s : s + PIECE] for s in dict.fromkeys(starts)]
-
-
 def runs(data: bytes) -> np.ndarray:
     """A 64-bit hash of every run of Q bytes."""
     n = len(data) - Q + 1
@@ -56,79 +49,115 @@ def runs(data: bytes) -> np.ndarray:
     return head
 
 
+def closest_window(item: np.ndarray, text: np.ndarray, width: int, length: int) -> tuple[int, int]:
+    """(fewest edits, start in the text) over all windows of ``length`` letters of the item.
+
+    A window that starts at letter i is aligned within the band of ``width`` diagonals that starts
+    at letter i of the text.  The start is exact without edits, else off by at most their number.
+    """
+    differs = sliding_window_view(text, len(item))[:width] != item
+    wrong = np.pad(np.cumsum(differs, axis=1, dtype=np.int32), ((0, 0), (1, 0)))
+    exact = np.argwhere(wrong[:, length:] == wrong[:, :-length])
+    if len(exact):
+        return 0, int(exact.sum(1).min())
+    windows = len(item) - length + 1
+    steps, cost = np.arange(width, dtype=np.int32)[:, None], np.zeros((width, windows), np.int32)
+    beyond = np.full((1, windows), length, np.int32)
+    for i in range(length):
+        cost = np.minimum(cost + differs[:, i : i + windows], np.concatenate([cost[1:], beyond]) + 1)
+        cost = np.minimum.accumulate(cost - steps) + steps
+    diagonal, window = np.unravel_index(cost.argmin(), cost.shape)
+    return int(cost[diagonal, window]), int(diagonal + window)
+
+
 def fewest_edits(piece: bytes, region: bytes, width: int) -> int:
     """Edits that turn the piece into some part of the region starting at one of its first ``width`` bytes.
 
     Only alignments within the band of ``width`` diagonals count.
     """
-    text = np.full(len(piece) + width, 10, np.uint8)
-    text[: len(region)] = np.frombuffer(region, np.uint8)[: len(text)]
-    steps, cost = np.arange(width), np.zeros(width, np.int64)
-    for i, letter in enumerate(piece):
-        cost = np.minimum(cost + (text[i : i + width] != letter), np.r_[cost[1:], cost[-1] + len(piece)] + 1)
-        cost = np.minimum.accumulate(cost - steps) + steps
-    return int(cost.min())
+    text = np.frombuffer(region.ljust(len(piece) + width, b"\n"), np.uint8)
+    return closest_window(np.frombuffer(piece, np.uint8), text, width, len(piece))[0]
 
 
 class PassageIndex:
-    """Runs of the pieces of some benchmark items, and the search for them in texts."""
+    """Runs of some benchmark items, and the search for windows of the items in texts."""
 
     def __init__(self, items: list[tuple[int, str | None]]):
-        cut = [(i, p) for i, text in items for p in pieces(letters(text))]
-        self.items, self.pieces = [i for i, _ in cut], [p for _, p in cut]
-        size = np.array([len(p) for p in self.pieces], np.int64)
-        self.budget = (size * EDITS_PER_LETTER).astype(np.int64)
-        self.least = size - Q + 1 - self.budget * Q
+        cut = [(i, t) for i, text in items if len(t := letters(text)) >= MIN_LETTERS]
+        self.ids, self.texts = [i for i, _ in cut], [np.frombuffer(t, np.uint8) for _, t in cut]
+        self.size = np.array([len(t) for _, t in cut], np.int64)
+        self.length = np.minimum(self.size, WINDOW)
+        self.budget = (self.length * EDITS_PER_LETTER).astype(np.int64)
+        self.least = self.length - Q + 1 - self.budget * Q
         self.step = int(self.budget.max(initial=0)) + 1
-        each = [runs(p) for p in self.pieces]
+        each = [runs(t) for _, t in cut]
         keys = np.concatenate(each) if each else np.zeros(0, np.uint64)
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
-        self.piece = np.repeat(np.arange(len(each)), [len(r) for r in each]).astype(np.int64)[order]
+        self.item = np.repeat(np.arange(len(each)), [len(r) for r in each]).astype(np.int64)[order]
         self.offset = np.concatenate([np.arange(len(r)) for r in each] or [np.zeros(0, np.int64)])[order]
         self.seen = np.zeros(1 << FILTER_BITS, bool)
         self.seen[keys >> np.uint64(64 - FILTER_BITS)] = True
 
-    def candidates(self, data: bytes) -> Iterator[tuple[int, int]]:
-        """(piece, first diagonal of a band) wherever enough runs are shared."""
+    def candidates(self, data: bytes, begins: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """(item, first window, last window, first diagonal of a band, text) wherever enough runs are shared.
+
+        ``begins`` has the place where each text begins.
+        """
         found = runs(data)
         at = np.flatnonzero(self.seen[found >> np.uint64(64 - FILTER_BITS)])
         low, high = (np.searchsorted(self.keys, found[at], side) for side in ("left", "right"))
         n = high - low
-        entry = np.repeat(low - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum()) if len(at) else at
-        piece, band = self.piece[entry], (np.repeat(at, n) - self.offset[entry] + PIECE) // self.step
+        if not n.sum():
+            return
+        entry = np.repeat(low - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())
+        at, item, offset = np.repeat(at, n), self.item[entry], self.offset[entry]
         # Bands are two steps wide and one apart, so every stretch of one step lies within a band.
-        key = np.concatenate([band, band - 1]) * len(self.pieces) + np.concatenate([piece, piece])
-        key, shared = np.unique(key, return_counts=True)
-        key = key[shared >= self.least[key % max(len(self.pieces), 1)]]
-        for k in key.tolist():
-            yield k % len(self.pieces), k // len(self.pieces) * self.step - PIECE
+        longest = int(self.size.max()) + self.step
+        band, bands = (at - offset + longest) // self.step, (len(data) + longest) // self.step + 1
+        key, hit = np.concatenate([item * bands + band, item * bands + band - 1]), np.tile(np.arange(len(at)), 2)
+        order = np.lexsort((offset[hit], key))
+        key, hit = key[order], hit[order]
+        item, offset, text = item[hit], offset[hit], np.searchsorted(begins, at[hit], "right") - 1
+        last = np.arange(len(key)) + self.least[item] - 1
+        first = np.flatnonzero(last < len(key))
+        last = last[first]
+        length = self.length[item[first]]
+        near = (key[first] == key[last]) & (text[first] == text[last]) & (offset[last] - offset[first] <= length - Q)
+        first, last, length = first[near], last[near], length[near]
+        if not len(first):
+            return
+        key, item, text = key[first], item[first], text[first]
+        start, stop = np.maximum(offset[last] - length + Q, 0), np.minimum(offset[first], self.size[item] - length)
+        new = np.flatnonzero((key[1:] != key[:-1]) | (text[1:] != text[:-1]) | (start[1:] > stop[:-1] + 1)) + 1
+        heads, tails = np.r_[0, new], np.r_[new, len(key)] - 1
+        diagonal = key[heads] % bands * self.step - longest
+        yield from zip(*(x.tolist() for x in (item[heads], start[heads], stop[tails], diagonal, text[heads])))
 
     def search(self, texts: list[str | None]) -> list[list[tuple[int, int, int]]]:
         """For each text, (item, fewest edits, letters before the passage) of each item found."""
         found: list[dict[int, tuple[int, int]]] = [{} for _ in texts]
-        gap, waiting, spots, size = b"\n" * (PIECE + self.step), [], [], 0
+        gap, waiting, spots, size = b"\n" * (2 * WINDOW), [], [], 0
 
         def flush() -> None:
-            data, ends = gap.join([b"", *waiting, b""]), np.array([s for s, _, _ in spots])
-            for piece, start in self.candidates(data):
-                passage, budget = self.pieces[piece], int(self.budget[piece])
-                start = max(0, start - budget)
+            data = gap.join([b"", *waiting, b""])
+            letter = np.frombuffer(data, np.uint8)
+            for item, first, last, diagonal, spot in self.candidates(data, np.array([s for s, _, _ in spots])):
+                length, budget = int(self.length[item]), int(self.budget[item])
                 width = 2 * (self.step + budget) + 1
-                region = data[start : start + len(passage) + width]
-                place = region.find(passage)
-                edits = 0 if place >= 0 else fewest_edits(passage, region, width)
-                if edits <= budget:
-                    middle = start + max(place, 0) + len(passage) // 2
-                    begin, text, before = spots[int(np.searchsorted(ends, middle, "right")) - 1]
-                    hit = (edits, max(0, start + max(place, 0) - begin) + before)
-                    item = self.items[piece]
-                    found[text][item] = min(found[text].get(item, hit), hit)
+                begin, text, before = spots[spot]
+                for window in range(first, last + 1, WINDOWS_AT_ONCE):
+                    passage = self.texts[item][window : min(last + 1, window + WINDOWS_AT_ONCE) + length - 1]
+                    start = window + diagonal - budget
+                    edits, place = closest_window(passage, letter[start : start + len(passage) + width], width, length)
+                    if edits <= budget:
+                        hit = (edits, max(0, start + place - begin) + before)
+                        found[text][self.ids[item]] = min(found[text].get(self.ids[item], hit), hit)
 
         for i, text in enumerate(texts):
             data = letters(text)
             for start in range(0, max(len(data), 1), TEXT_AT_ONCE):
-                part = data[start : start + TEXT_AT_ONCE + 2 * PIECE]
+                part = data[start : start + TEXT_AT_ONCE + 2 * WINDOW]
                 size += len(gap)
                 spots.append((size, i, start))
                 waiting.append(part)
@@ -168,7 +197,7 @@ def passage_finders(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> lis
 def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, edits, start) for each benchmark item found in each document.
 
-    A document holds an item if it holds a piece of 64 of its letters and digits, or the whole of a
+    A document holds an item if it holds any 64 letters and digits in a row of it, or the whole of a
     shorter item, with at most one edit in twenty.  ``start`` counts the letters before the
     passage.  Null and empty texts hold nothing, repeated rows are reported each, and other columns
     are ignored.

@@ -192,6 +192,25 @@ def test_half_an_item_is_enough():
     assert [[hit[0] for hit in hits] for hits in found] == [[i] for i, _ in items]
 
 
+@pytest.mark.parametrize("size", [64, 65, 70, 80, 94])
+def test_an_excerpt_is_found_wherever_it_starts(size):
+    rng, item = random.Random(size), decontamination.letters(prose(100, 30)).decode()
+    index = decontamination.PassageIndex([(1, item), (2, prose(101, 30))])
+    before = prose(1, 20) + " x"
+    for edits in (0, 3):
+        texts = []
+        for start in range(len(item) - size + 1):
+            excerpt = list(item[start : start + size])
+            for at in rng.sample(range(size), edits):
+                excerpt[at] = rng.choice(["", "q", excerpt[at] + "q"])
+            texts.append(f"{before} {''.join(excerpt)} x {prose(2, 20)}")
+        found = index.search(texts)
+        assert [[hit[0] for hit in hits] for hits in found] == [[1]] * len(texts)
+        assert all(hits[0][1] <= edits for hits in found)
+        if not edits:
+            assert {hits[0][2] for hits in found} == {len(decontamination.letters(before))}
+
+
 def test_banded_alignment_equals_plain_edit_distance():
     rng = random.Random(2)
     for _ in range(60):
