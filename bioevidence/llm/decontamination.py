@@ -1,15 +1,18 @@
 """Find benchmark passages in documents, also lightly edited ones.
 
-Texts are reduced to lower-case letters and digits.  A document holds an item if any window of
+Texts are reduced to letters and digits in one Unicode form, without case.  A document holds an item if any window of
 the item, wherever it starts, occurs there with at most k edits.  Such a place shares at least
-``length - q + 1 - k * q`` runs of q characters with the window, and all of them lie within k
+``length - q + 1 - k * q`` runs of q letters with the window, and all of them lie within k
 diagonals.  So shared runs are counted in overlapping diagonal bands, windows under the bound are
 dropped, and a banded alignment settles the others.
 """
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -28,25 +31,32 @@ TEXT_AT_ONCE = 1 << 20
 WINDOWS_AT_ONCE = 1 << 12
 BLOCK_BYTES = 16 << 20
 FILTER_BITS = 22
-NOT_LETTERS = bytes(b for b in range(128) if not chr(b).isalnum())
+FACTOR = 0x9E3779B97F4A7C15
 FOUND = "array<struct<item_id: long, edits: int, start: long>>"
 
 
-def letters(text: str | None) -> bytes:
-    """The text in lower case without ASCII blanks, signs and punctuation, in UTF-8."""
-    return (text or "").lower().encode("utf-8", "replace").translate(None, NOT_LETTERS)
+@cache
+def is_letter() -> np.ndarray:
+    """For every character code, whether it is a letter or digit of any script."""
+    return np.array([chr(c).isalnum() for c in range(sys.maxunicode + 1)])
 
 
-def runs(data: bytes) -> np.ndarray:
-    """A 64-bit hash of every run of Q bytes."""
-    n = len(data) - Q + 1
+def letters(text: str | None) -> np.ndarray:
+    """Codes of the text's letters and digits in any script, without case and in one Unicode form."""
+    plain = unicodedata.normalize("NFKC", text or "").casefold()
+    codes = np.frombuffer(plain.encode("utf-32-le", "replace"), "<u4")
+    return codes[is_letter()[codes]]
+
+
+def runs(data: np.ndarray, length: int = Q) -> np.ndarray:
+    """A 64-bit hash of every run of ``length`` letters."""
+    n = len(data) - length + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    head = np.ndarray((n,), "<u8", data, 0, (1,)) * np.uint64(0x9E3779B97F4A7C15)
-    head ^= np.ndarray((n,), "<u4", data, 8, (1,)) * np.uint64(0xC2B2AE3D27D4EB4F)
-    head ^= head >> np.uint64(29)
-    head *= np.uint64(0xBF58476D1CE4E5B9)
-    return head
+    # Differences of running sums are the runs' polynomials, each times a power that is divided out.
+    power, inverse = (np.cumprod(np.full(len(data), f, np.uint64)) for f in (FACTOR, pow(FACTOR, -1, 1 << 64)))
+    sums = np.r_[np.uint64(0), np.cumsum(data * power)]
+    return (sums[length:] - sums[:-length]) * inverse[:n]
 
 
 def closest_window(item: np.ndarray, text: np.ndarray, width: int, length: int) -> tuple[int, int]:
@@ -84,13 +94,13 @@ class PassageIndex:
 
     def __init__(self, items: list[tuple[int, str | None]]):
         cut = [(i, t) for i, text in items if len(t := letters(text)) >= MIN_LETTERS]
-        self.ids, self.texts = [i for i, _ in cut], [np.frombuffer(t, np.uint8) for _, t in cut]
-        self.size = np.array([len(t) for _, t in cut], np.int64)
+        self.ids, self.texts = [i for i, _ in cut], [t for _, t in cut]
+        self.size = np.array([len(t) for t in self.texts], np.int64)
         self.length = np.minimum(self.size, WINDOW)
         self.budget = (self.length * EDITS_PER_LETTER).astype(np.int64)
         self.least = self.length - Q + 1 - self.budget * Q
         self.step = int(self.budget.max(initial=0)) + 1
-        each = [runs(t) for _, t in cut]
+        each = [runs(t) for t in self.texts]
         keys = np.concatenate(each) if each else np.zeros(0, np.uint64)
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
@@ -99,7 +109,7 @@ class PassageIndex:
         self.seen = np.zeros(1 << FILTER_BITS, bool)
         self.seen[keys >> np.uint64(64 - FILTER_BITS)] = True
 
-    def candidates(self, data: bytes, begins: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+    def candidates(self, data: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(item, first window, last window, first diagonal of a band, text) wherever enough runs are shared.
 
         ``begins`` has the place where each text begins.
@@ -137,11 +147,11 @@ class PassageIndex:
     def search(self, texts: list[str | None]) -> list[list[tuple[int, int, int]]]:
         """For each text, (item, fewest edits, letters before the passage) of each item found."""
         found: list[dict[int, tuple[int, int]]] = [{} for _ in texts]
-        gap, waiting, spots, size = b"\n" * (2 * WINDOW), [], [], 0
+        gap = np.full(2 * WINDOW, ord("\n"), np.uint32)
+        waiting, spots, size = [gap], [], len(gap)
 
         def flush() -> None:
-            data = gap.join([b"", *waiting, b""])
-            letter = np.frombuffer(data, np.uint8)
+            data = np.concatenate(waiting)
             for item, first, last, diagonal, spot in self.candidates(data, np.array([s for s, _, _ in spots])):
                 length, budget = int(self.length[item]), int(self.budget[item])
                 width = 2 * (self.step + budget) + 1
@@ -149,7 +159,7 @@ class PassageIndex:
                 for window in range(first, last + 1, WINDOWS_AT_ONCE):
                     passage = self.texts[item][window : min(last + 1, window + WINDOWS_AT_ONCE) + length - 1]
                     start = window + diagonal - budget
-                    edits, place = closest_window(passage, letter[start : start + len(passage) + width], width, length)
+                    edits, place = closest_window(passage, data[start : start + len(passage) + width], width, length)
                     if edits <= budget:
                         hit = (edits, max(0, start + place - begin) + before)
                         found[text][self.ids[item]] = min(found[text].get(self.ids[item], hit), hit)
@@ -158,14 +168,13 @@ class PassageIndex:
             data = letters(text)
             for start in range(0, max(len(data), 1), TEXT_AT_ONCE):
                 part = data[start : start + TEXT_AT_ONCE + 2 * WINDOW]
-                size += len(gap)
                 spots.append((size, i, start))
-                waiting.append(part)
-                size += len(part)
+                waiting += [part, gap]
+                size += len(part) + len(gap)
                 if size >= TEXT_AT_ONCE:
                     flush()
-                    waiting, spots, size = [], [], 0
-        if waiting:
+                    waiting, spots, size = [gap], [], len(gap)
+        if spots:
             flush()
         return [[(item, *hit) for item, hit in sorted(f.items())] for f in found]
 

@@ -10,6 +10,7 @@ import os
 import random
 import re
 import tempfile
+import unicodedata
 
 import numpy as np
 import pytest
@@ -194,7 +195,7 @@ def test_half_an_item_is_enough():
 
 @pytest.mark.parametrize("size", [64, 65, 70, 80, 94])
 def test_an_excerpt_is_found_wherever_it_starts(size):
-    rng, item = random.Random(size), decontamination.letters(prose(100, 30)).decode()
+    rng, item = random.Random(size), prose(100, 30).replace(" ", "")
     index = decontamination.PassageIndex([(1, item), (2, prose(101, 30))])
     before = prose(1, 20) + " x"
     for edits in (0, 3):
@@ -211,6 +212,19 @@ def test_an_excerpt_is_found_wherever_it_starts(size):
             assert {hits[0][2] for hits in found} == {len(decontamination.letters(before))}
 
 
+def test_spelling_of_letters_and_signs_costs_no_edits():
+    # Made-up Spanish-looking text.
+    item = " ".join(w.replace("o", "ó").replace("sun", "ñandú") for w in prose(100, 14).split())
+    quoted = " ".join(f"“{w}” —" for w in item.split())
+    texts = [item, unicodedata.normalize("NFD", item), quoted, unicodedata.normalize("NFD", quoted.upper())]
+    found = decontamination.PassageIndex([(1, item)]).search(texts)
+    assert [[hit[:2] for hit in hits] for hits in found] == [[(1, 0)]] * 4
+    size = decontamination.WINDOW
+    cut = item.replace(" ", "")[:size]
+    other = "".join("日" if i in (15, 31, 47) else c for i, c in enumerate(cut))
+    assert [hit[:2] for hit in decontamination.PassageIndex([(1, cut)]).search([other])[0]] == [(1, 3)]
+
+
 def test_banded_alignment_equals_plain_edit_distance():
     rng = random.Random(2)
     for _ in range(60):
