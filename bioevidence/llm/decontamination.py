@@ -5,13 +5,15 @@ the item, wherever it starts, occurs there with at most k edits.  Such a place s
 ``length - q + 1 - k * q`` runs of q letters with the window, and all of them lie within k
 diagonals.  So shared runs are counted in overlapping diagonal bands, windows under the bound are
 dropped, and a banded alignment settles the others.
+
+Items under ``MIN_LETTERS`` letters are too short for edits.  They are found as whole words only.
 """
 
 from __future__ import annotations
 
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from functools import cache
 
 import numpy as np
@@ -32,7 +34,8 @@ WINDOWS_AT_ONCE = 1 << 12
 BLOCK_BYTES = 16 << 20
 FILTER_BITS = 22
 FACTOR = 0x9E3779B97F4A7C15
-FOUND = "array<struct<item_id: long, edits: int, start: long>>"
+FIELDS = ("item_id", "edits", "start", "letters")
+FOUND = "array<struct<item_id: long, edits: int, start: long, letters: long>>"
 
 
 @cache
@@ -41,22 +44,35 @@ def is_letter() -> np.ndarray:
     return np.array([chr(c).isalnum() for c in range(sys.maxunicode + 1)])
 
 
-def letters(text: str | None) -> np.ndarray:
-    """Codes of the text's letters and digits in any script, without case and in one Unicode form."""
+def letters_and_words(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the text's letters and digits, and for each whether a word begins there.
+
+    Letters of any script count, without case and in one Unicode form.
+    """
     plain = unicodedata.normalize("NFKC", text or "").casefold()
     codes = np.frombuffer(plain.encode("utf-32-le", "replace"), "<u4")
-    return codes[is_letter()[codes]]
+    kept = is_letter()[codes]
+    return codes[kept], ~np.r_[False, kept[:-1]][: len(kept)][kept]
+
+
+def letters(text: str | None) -> np.ndarray:
+    """Codes of the text's letters and digits."""
+    return letters_and_words(text)[0]
 
 
-def runs(data: np.ndarray, length: int = Q) -> np.ndarray:
-    """A 64-bit hash of every run of ``length`` letters."""
-    n = len(data) - length + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64)
+def equal_keys(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every pair (place in ``wanted``, place in the sorted ``keys``) of equal values."""
+    low, high = (np.searchsorted(keys, wanted, side) for side in ("left", "right"))
+    n = high - low
+    return np.repeat(np.arange(len(wanted)), n), np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
+def runs(data: np.ndarray, lengths: Collection[int] = (Q,)) -> list[np.ndarray]:
+    """For each length, a 64-bit hash of every run of so many letters."""
     # Differences of running sums are the runs' polynomials, each times a power that is divided out.
     power, inverse = (np.cumprod(np.full(len(data), f, np.uint64)) for f in (FACTOR, pow(FACTOR, -1, 1 << 64)))
     sums = np.r_[np.uint64(0), np.cumsum(data * power)]
-    return (sums[length:] - sums[:-length]) * inverse[:n]
+    return [(sums[n:] - sums[:-n]) * inverse[: max(0, len(data) - n + 1)] for n in lengths]
 
 
 def closest_window(item: np.ndarray, text: np.ndarray, width: int, length: int) -> tuple[int, int]:
@@ -93,14 +109,15 @@ class PassageIndex:
     """Runs of some benchmark items, and the search for windows of the items in texts."""
 
     def __init__(self, items: list[tuple[int, str | None]]):
-        cut = [(i, t) for i, text in items if len(t := letters(text)) >= MIN_LETTERS]
+        every = [(i, letters(text)) for i, text in items]
+        cut = [(i, t) for i, t in every if len(t) >= MIN_LETTERS]
         self.ids, self.texts = [i for i, _ in cut], [t for _, t in cut]
         self.size = np.array([len(t) for t in self.texts], np.int64)
         self.length = np.minimum(self.size, WINDOW)
         self.budget = (self.length * EDITS_PER_LETTER).astype(np.int64)
         self.least = self.length - Q + 1 - self.budget * Q
         self.step = int(self.budget.max(initial=0)) + 1
-        each = [runs(t) for t in self.texts]
+        each = [runs(t)[0] for t in self.texts]
         keys = np.concatenate(each) if each else np.zeros(0, np.uint64)
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
@@ -108,20 +125,23 @@ class PassageIndex:
         self.offset = np.concatenate([np.arange(len(r)) for r in each] or [np.zeros(0, np.int64)])[order]
         self.seen = np.zeros(1 << FILTER_BITS, bool)
         self.seen[keys >> np.uint64(64 - FILTER_BITS)] = True
+        # By length, the hashes of the items too short for edits, and their ids in the same order.
+        self.short = {}
+        for n in sorted({len(t) for _, t in every} & set(range(1, MIN_LETTERS))):
+            same = sorted((int(runs(t, [n])[0][0]), i) for i, t in every if len(t) == n)
+            self.short[n] = np.array([h for h, _ in same], np.uint64), np.array([i for _, i in same], np.int64)
 
     def candidates(self, data: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(item, first window, last window, first diagonal of a band, text) wherever enough runs are shared.
 
         ``begins`` has the place where each text begins.
         """
-        found = runs(data)
+        found = runs(data)[0]
         at = np.flatnonzero(self.seen[found >> np.uint64(64 - FILTER_BITS)])
-        low, high = (np.searchsorted(self.keys, found[at], side) for side in ("left", "right"))
-        n = high - low
-        if not n.sum():
+        where, entry = equal_keys(self.keys, found[at])
+        if not len(entry):
             return
-        entry = np.repeat(low - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())
-        at, item, offset = np.repeat(at, n), self.item[entry], self.offset[entry]
+        at, item, offset = at[where], self.item[entry], self.offset[entry]
         # Bands are two steps wide and one apart, so every stretch of one step lies within a band.
         longest = int(self.size.max()) + self.step
         band, bands = (at - offset + longest) // self.step, (len(data) + longest) // self.step + 1
@@ -144,36 +164,57 @@ class PassageIndex:
         diagonal = key[heads] % bands * self.step - longest
         yield from zip(*(x.tolist() for x in (item[heads], start[heads], stop[tails], diagonal, text[heads])))
 
-    def search(self, texts: list[str | None]) -> list[list[tuple[int, int, int]]]:
-        """For each text, (item, fewest edits, letters before the passage) of each item found."""
-        found: list[dict[int, tuple[int, int]]] = [{} for _ in texts]
+    def whole_words(self, data: np.ndarray, word: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(id, letters, place, text) of the first copy in each text of each item too short for edits.
+
+        ``word`` tells where words begin, and a copy must begin and end with one.
+        """
+        for (n, (keys, ids)), found in zip(self.short.items(), runs(data, self.short) if self.short else []):
+            at = np.flatnonzero(word[:-n] & word[n:])
+            where, entry = equal_keys(keys, found[at])
+            at, pair = at[where], np.stack([ids[entry], np.searchsorted(begins, at[where], "right") - 1])
+            (item, text), first = np.unique(pair, axis=1, return_index=True)
+            yield from zip(item.tolist(), [n] * len(first), at[first].tolist(), text.tolist())
+
+    def search(self, texts: list[str | None]) -> list[list[tuple[int, int, int, int]]]:
+        """For each text, (item, fewest edits, letters before the passage, letters of the item) of each item found."""
+        found: list[dict[int, tuple[int, int, int]]] = [{} for _ in texts]
         gap = np.full(2 * WINDOW, ord("\n"), np.uint32)
-        waiting, spots, size = [gap], [], len(gap)
+        no_word = np.zeros(len(gap), bool)
+        waiting, words, spots, size = [gap], [no_word], [], len(gap)
+
+        def add(item: int, edits: int, place: int, letters: int, spot: int) -> None:
+            begin, text, before = spots[spot]
+            hit = (edits, max(0, place - begin) + before, letters)
+            found[text][item] = min(found[text].get(item, hit), hit)
 
         def flush() -> None:
-            data = np.concatenate(waiting)
-            for item, first, last, diagonal, spot in self.candidates(data, np.array([s for s, _, _ in spots])):
+            data, begins = np.concatenate(waiting), np.array([s for s, _, _ in spots])
+            for item, n, place, spot in self.whole_words(data, np.concatenate(words), begins):
+                add(item, 0, place, n, spot)
+            for item, first, last, diagonal, spot in self.candidates(data, begins):
                 length, budget = int(self.length[item]), int(self.budget[item])
                 width = 2 * (self.step + budget) + 1
-                begin, text, before = spots[spot]
                 for window in range(first, last + 1, WINDOWS_AT_ONCE):
                     passage = self.texts[item][window : min(last + 1, window + WINDOWS_AT_ONCE) + length - 1]
                     start = window + diagonal - budget
                     edits, place = closest_window(passage, data[start : start + len(passage) + width], width, length)
                     if edits <= budget:
-                        hit = (edits, max(0, start + place - begin) + before)
-                        found[text][self.ids[item]] = min(found[text].get(self.ids[item], hit), hit)
+                        add(self.ids[item], edits, start + place, int(self.size[item]), spot)
 
         for i, text in enumerate(texts):
-            data = letters(text)
+            data, word = letters_and_words(text)
             for start in range(0, max(len(data), 1), TEXT_AT_ONCE):
-                part = data[start : start + TEXT_AT_ONCE + 2 * WINDOW]
+                stop = start + TEXT_AT_ONCE + 2 * WINDOW
+                part = data[start:stop]
                 spots.append((size, i, start))
                 waiting += [part, gap]
+                # After the text's end, but not after a cut, what comes next counts as a new word.
+                words += [word[start:stop], np.r_[stop >= len(data), no_word[1:]]]
                 size += len(part) + len(gap)
                 if size >= TEXT_AT_ONCE:
                     flush()
-                    waiting, spots, size = [gap], [], len(gap)
+                    waiting, words, spots, size = [gap], [no_word], [], len(gap)
         if spots:
             flush()
         return [[(item, *hit) for item, hit in sorted(f.items())] for f in found]
@@ -184,7 +225,7 @@ def passage_finders(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> lis
 
     Each covers a block of items of about ``block_bytes`` and is sent to the tasks whole, so a
     benchmark of any size is searched in as many passes as it has blocks.  Null texts and items
-    with under ``MIN_LETTERS`` letters can't be told from common phrases and match nothing.
+    without letters match nothing.
     """
     items = benchmark.filter("text is not null and item_id is not null").select("item_id", "text")
     n = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
@@ -196,7 +237,7 @@ def passage_finders(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> lis
         @F.pandas_udf(FOUND)
         def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for texts in batches:
-                yield pd.Series([[dict(zip(("item_id", "edits", "start"), h)) for h in hits] for hits in index.search(texts.tolist())])
+                yield pd.Series([[dict(zip(FIELDS, h)) for h in hits] for hits in index.search(texts.tolist())])
 
         return found
 
@@ -204,11 +245,12 @@ def passage_finders(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> lis
 
 
 def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, item_id, edits, start) for each benchmark item found in each document.
+    """(doc_id, item_id, edits, start, letters) for each benchmark item found in each document.
 
     A document holds an item if it holds any 64 letters and digits in a row of it, or the whole of a
-    shorter item, with at most one edit in twenty.  ``start`` counts the letters before the
-    passage.  Null and empty texts hold nothing, repeated rows are reported each, and other columns
+    shorter item, with at most one edit in twenty.  Items under ``MIN_LETTERS`` letters must be there
+    as whole words without edits.  ``start`` counts the letters before the passage and ``letters``
+    those of the item, so that very short items can be set apart as common phrases.  Null and empty texts hold nothing, repeated rows are reported each, and other columns
     are ignored.
     """
     parts = [docs.select("doc_id", F.inline(find("text"))) for find in passage_finders(benchmark)]
@@ -218,10 +260,14 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text holds no benchmark passage, with all their columns."""
+def without_leaks(docs: DataFrame, benchmark: DataFrame, least_letters: int = 1) -> DataFrame:
+    """The rows of ``docs`` whose text holds no benchmark passage, with all their columns.
+
+    Items with fewer than ``least_letters`` letters are let through.  By default none are, so a
+    benchmark with items of a common word or two needs a higher number.
+    """
     for find in passage_finders(benchmark):
-        docs = docs.filter(F.size(find("text")) == 0)
+        docs = docs.filter(~F.exists(find("text"), lambda hit: hit["letters"] >= least_letters))
     return docs
 
 

@@ -225,6 +225,19 @@ def test_spelling_of_letters_and_signs_costs_no_edits():
     assert [hit[:2] for hit in decontamination.PassageIndex([(1, cut)]).search([other])[0]] == [(1, 3)]
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    items = [(1, "Who wrote Kalomi?"), (2, "Sun"), (3, "?!"), (4, "who wrote"), (5, "日本")]
+    texts = [f"{prose(1, 9)}. WHO WROTE  kalomi", "who wrote kalomiter", "sunk, asun", "A sun; the sun", "「日本」", None, ""]
+    long = "k" * (decontamination.TEXT_AT_ONCE + 2 * decontamination.WINDOW - 3) + " sunk" + "k" * 99
+    # A text cut into parts in the middle of a word, right behind the letters of an item.
+    found = decontamination.PassageIndex(items).search([*texts, long])
+    before = len(decontamination.letters(prose(1, 9)))
+    assert found == [[(1, 0, before, 14), (4, 0, before, 8)], [(4, 0, 0, 8)], [], [(2, 0, 1, 3)], [(5, 0, 0, 2)], [], [], []]
+    df, benchmark = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    kept = {n: {r.doc_id for r in decontamination.without_leaks(df, benchmark, n).collect()} for n in (1, 4, 9)}
+    assert kept == {1: {2, 5, 6}, 4: {2, 3, 4, 5, 6}, 9: {1, 2, 3, 4, 5, 6}}
+
+
 def test_banded_alignment_equals_plain_edit_distance():
     rng = random.Random(2)
     for _ in range(60):
