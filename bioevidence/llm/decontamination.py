@@ -14,7 +14,7 @@ from __future__ import annotations
 import sys
 import unicodedata
 from collections.abc import Collection, Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bioevidence.llm.tables import documents
+from bioevidence.llm.tables import documents, stored
 
 Q = 12
 # About 13 words, long enough that unrelated texts don't share them by chance.
@@ -31,7 +31,7 @@ EDITS_PER_LETTER = 0.05
 MIN_LETTERS = 40
 TEXT_AT_ONCE = 1 << 20
 WINDOWS_AT_ONCE = 1 << 12
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 FILTER_BITS = 22
 FACTOR = 0x9E3779B97F4A7C15
 FIELDS = ("item_id", "edits", "start", "letters")
@@ -121,8 +121,8 @@ class PassageIndex:
         keys = np.concatenate(each) if each else np.zeros(0, np.uint64)
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
-        self.item = np.repeat(np.arange(len(each)), [len(r) for r in each]).astype(np.int64)[order]
-        self.offset = np.concatenate([np.arange(len(r)) for r in each] or [np.zeros(0, np.int64)])[order]
+        self.item = np.repeat(np.arange(len(each)), [len(r) for r in each]).astype(np.int32)[order]
+        self.offset = np.concatenate([np.arange(len(r)) for r in each] or [np.zeros(0, np.int64)]).astype(np.int32)[order]
         self.seen = np.zeros(1 << FILTER_BITS, bool)
         self.seen[keys >> np.uint64(64 - FILTER_BITS)] = True
         # By length, the hashes of the items too short for edits, and their ids in the same order.
@@ -141,7 +141,7 @@ class PassageIndex:
         where, entry = equal_keys(self.keys, found[at])
         if not len(entry):
             return
-        at, item, offset = at[where], self.item[entry], self.offset[entry]
+        at, item, offset = at[where], self.item[entry].astype(np.int64), self.offset[entry].astype(np.int64)
         # Bands are two steps wide and one apart, so every stretch of one step lies within a band.
         longest = int(self.size.max()) + self.step
         band, bands = (at - offset + longest) // self.step, (len(data) + longest) // self.step + 1
@@ -220,31 +220,35 @@ class PassageIndex:
         return [[(item, *hit) for item, hit in sorted(f.items())] for f in found]
 
 
-def passage_finders(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> list:
-    """Column functions that return the benchmark items (item_id, text) found in a text.
-
-    Each covers a block of items of about ``block_bytes`` and is sent to the tasks whole, so a
-    benchmark of any size is searched in as many passes as it has blocks.  Null texts and items
-    without letters match nothing.
-    """
+def passage_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> list[DataFrame]:
+    """The benchmark items (item_id, text) dealt into blocks of about ``block_bytes``."""
     items = benchmark.filter("text is not null and item_id is not null").select("item_id", "text")
     n = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
+    return [items.filter(F.pmod(F.xxhash64("item_id"), F.lit(n)) == block) for block in range(n)]
+
+
+def passage_finder(items: DataFrame):
+    """Column function that returns the items found in a text.  Their index is sent to the tasks whole."""
+    index = PassageIndex([tuple(r) for r in items.orderBy("item_id", "text").collect()])
 
-    def finder(block: int):
-        chosen = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(n)) == block).orderBy("item_id", "text")
-        index = PassageIndex([tuple(r) for r in chosen.collect()])
+    @F.pandas_udf(FOUND)
+    def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield pd.Series([[dict(zip(FIELDS, h)) for h in hits] for hits in index.search(texts.tolist())])
+
+    return found
 
-        @F.pandas_udf(FOUND)
-        def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for texts in batches:
-                yield pd.Series([[dict(zip(FIELDS, h)) for h in hits] for hits in index.search(texts.tolist())])
 
-        return found
+def passage_finders(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator:
+    """A column function for each block of the benchmark, made only when it is asked for.
 
-    return [finder(block) for block in range(n)]
+    A benchmark of any size is searched in as many passes as it has blocks, and the driver needs
+    room for two of them.  Null texts and items without letters match nothing.
+    """
+    return map(passage_finder, passage_blocks(benchmark, block_bytes))
 
 
-def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def leaked_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(doc_id, item_id, edits, start, letters) for each benchmark item found in each document.
 
     A document holds an item if it holds any 64 letters and digits in a row of it, or the whole of a
@@ -253,22 +257,27 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     those of the item, so that very short items can be set apart as common phrases.  Null and empty texts hold nothing, repeated rows are reported each, and other columns
     are ignored.
     """
-    parts = [docs.select("doc_id", F.inline(find("text"))) for find in passage_finders(benchmark)]
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.unionByName(part)
-    return found
+    # Each block's finds are stored before the next block is read.
+    finders = passage_finders(benchmark, block_bytes)
+    return reduce(DataFrame.unionByName, (stored(docs.select("doc_id", F.inline(find("text"))), "leaked_passages") for find in finders))
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, least_letters: int = 1) -> DataFrame:
+def without_leaks(docs: DataFrame, benchmark: DataFrame, least_letters: int = 1, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The rows of ``docs`` whose text holds no benchmark passage, with all their columns.
 
     Items with fewer than ``least_letters`` letters are let through.  By default none are, so a
     benchmark with items of a common word or two needs a higher number.
     """
-    for find in passage_finders(benchmark):
-        docs = docs.filter(~F.exists(find("text"), lambda hit: hit["letters"] >= least_letters))
-    return docs
+    def leaks(find):
+        return F.exists(find("text"), lambda hit: hit["letters"] >= least_letters)
+
+    blocks = passage_blocks(benchmark, block_bytes)
+    if len(blocks) == 1:
+        return docs.filter(~leaks(passage_finder(blocks[0])))
+    # Only the digests of leaking texts are stored block by block, not the documents.
+    digest = F.sha2("text", 256)
+    found = (stored(docs.filter(leaks(find)).select(digest.alias("_digest")).distinct(), "leaking_texts") for find in map(passage_finder, blocks))
+    return docs.join(reduce(DataFrame.unionByName, found), digest == F.col("_digest"), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

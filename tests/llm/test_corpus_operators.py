@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import collections
+import gc
 import hashlib
 import io
 import os
@@ -11,6 +12,7 @@ import random
 import re
 import tempfile
 import unicodedata
+import weakref
 
 import numpy as np
 import pytest
@@ -238,6 +240,25 @@ def test_short_items_are_found_as_whole_words(spark):
     assert kept == {1: {2, 5, 6}, 4: {2, 3, 4, 5, 6}, 9: {1, 2, 3, 4, 5, 6}}
 
 
+def test_a_large_benchmark_is_read_block_by_block(spark, monkeypatch):
+    items, alive, most, index = [(i, prose(100 + i, 20)) for i in range(12)], weakref.WeakSet(), [], decontamination.PassageIndex
+
+    def counted(chosen):
+        gc.collect()
+        alive.add(made := index(chosen))
+        most.append(len(alive))
+        return made
+
+    monkeypatch.setattr(decontamination, "PassageIndex", counted)
+    texts = [*(text for _, text in items), items[0][1], None, prose(1, 50)]
+    df = spark.createDataFrame([(i if i < 12 else None, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = decontamination.leaked_passages(df, benchmark, block_bytes=300).collect()
+    assert sorted((r.item_id, r.doc_id is None) for r in got) == sorted([(i, False) for i in range(12)] + [(0, True)])
+    assert len(most) > 4 and max(most) <= 2
+    assert {r.text for r in decontamination.without_leaks(df, benchmark, block_bytes=300).collect()} == {None, texts[-1]}
+
+
 def test_banded_alignment_equals_plain_edit_distance():
     rng = random.Random(2)
     for _ in range(60):
