@@ -81,7 +81,7 @@ def judged(web: DataFrame, listed: DataFrame, rules: list[tuple[str, str]], max_
 
     ``listed`` has a column url; an address is listed if one there has the same canonical form.
     The verdict, allow or block, is the longest fitting rule's, else block for listed addresses
-    and allow for others.  Addresses without a host are allowed.  Nulls and repeats in the list
+    and allow for others.  ``listed`` is told also where a rule decides.  Addresses without a host are allowed.  Nulls and repeats in the list
     don't matter, and an empty list blocks nothing.  The filter has 16 bits for each listed address, but never over
     ``max_blocks`` blocks of 64 bytes.  Beyond that it lets more rows go on to the exact join.
     """
@@ -95,7 +95,7 @@ def judged(web: DataFrame, listed: DataFrame, rules: list[tuple[str, str]], max_
     passes = F.lit(True)
     for i, bit in enumerate(_bits(F.col("address"))):
         passes = passes & (F.col(f"w{i}").bitwiseAND(bit) != 0)
-    maybe = F.coalesce(F.col("said").isNull() & F.col("address").isNotNull() & passes, F.lit(False))
+    maybe = F.coalesce(F.col("address").isNotNull() & passes, F.lit(False))
     sieved = facts.join(bloom, F.col("at") == F.col("block"), "left").withColumn("maybe", maybe)
     sieved = sieved.select("page_id", "host", "path", "rule", "said", "address", "maybe")
     hits = sieved.filter("maybe").join(names, F.col("address") == F.col("name"), "left")

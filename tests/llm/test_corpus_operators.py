@@ -121,6 +121,7 @@ def test_rules_come_before_the_list_and_the_list_is_exact(spark):
     for blocks in (1, 1000):
         got = {r.page_id: r for r in url_filter.judged(web, listed, rules, blocks).collect()}
         assert [got[i].verdict for i in range(11)] == ["block", "block", "allow", "allow", "allow", "allow", "allow", "allow", "allow", "allow", "block"]
+        assert [i for i in range(11) if got[i].listed] == [0, 1, 7, 10]
     assert (got[0].host, got[0].path, got[7].rule, got[6].rule, got[9].host, got[3].host) == ("www.site.net", "/a/", "org/", None, "[::1]:80", "")
     assert url_filter.judged(web, listed.limit(0), rules).count() == 11 and url_filter.judged(web.limit(0), listed, rules).count() == 0
 
