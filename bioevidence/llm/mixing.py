@@ -126,16 +126,19 @@ def balanced_sample(units: DataFrame, seed: int = 0, block: int = BLOCK) -> Data
 
 
 def mixed(
-    docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = TOTAL_SHARE, max_epochs: float = MAX_EPOCHS, seed: int = 0
+    docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = TOTAL_SHARE, max_epochs: float = MAX_EPOCHS, seed: int = 0,
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """(doc_id, source, size, source_size, target, copies) for every row (doc_id, text, source).
 
+    Columns named in ``carried`` follow, so that rows can be told apart whatever their doc_id.
+
     ``size`` is the number of words of the whole text and ``copies`` how often the mix takes it,
     0 to ``max_epochs``.  Rows without source are a source of their own, the last.  Empty texts
     have size 0 and are taken like others of their source.  Repeated rows are separate units.  A
     source without words has target 0 and none of its rows is taken.
     """
-    rows = stored(docs.select("doc_id", "source", n_words(F.col("text")).alias("size")), "document_sizes")
+    rows = stored(docs.select("doc_id", "source", n_words(F.col("text")).alias("size"), *carried), "document_sizes")
     targets = source_targets(rows, weights, share, max_epochs)
     targets = stored(targets.withColumn("group", F.xxhash64(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))), "source_targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -145,11 +148,12 @@ def mixed(
     # Everything that the result needs goes along, so the sample needs no join back.
     units = units.select(
         "group", F.col("doc_id").alias("key"), "size", (F.col("rate") - F.floor("rate")).alias("chance"),
-        "source", "source_size", "target", F.floor("rate").alias("whole"),
+        "source", "source_size", "target", F.floor("rate").alias("whole"), *carried,
     )
     sample = balanced_sample(units, seed)
     return sample.select(
-        F.col("key").alias("doc_id"), "source", "size", "source_size", "target", (F.col("whole") + F.col("chance").cast("long")).alias("copies")
+        F.col("key").alias("doc_id"), "source", "size", "source_size", "target", (F.col("whole") + F.col("chance").cast("long")).alias("copies"),
+        *carried,
     )
 
 

@@ -15,6 +15,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a number ``_row`` of its own for every row, stored so that it holds however often it is read."""
+    return stored(df.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def documents(spark, folder: str) -> DataFrame:
     """The landed documents of a folder: doc_id, text, lang, source, n_chars."""
     return spark.read.parquet(f"{folder}/documents.parquet")

@@ -14,7 +14,7 @@ from bioevidence.llm.hilbert import hilbert_shards
 from bioevidence.llm.mixing import mixed
 from bioevidence.llm.quality_model import THRESHOLD, fitted, scorer
 from bioevidence.llm.simhash import near_duplicates
-from bioevidence.llm.tables import documents, stored
+from bioevidence.llm.tables import documents, numbered, stored
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,9 +35,13 @@ def no_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it: not at all, once or twice."""
-    copies = mixed(docs).groupBy("doc_id").agg(F.min("copies").alias("_copies")).filter("_copies > 0")
-    taken = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    """Each row as often as the mix takes it: not at all, once or twice.
+
+    Rows without doc_id and rows that repeat one are taken on their own account.
+    """
+    rows = numbered(docs)
+    copies = mixed(rows, carried=("_row",)).filter("copies > 0").select("_row", F.col("copies").alias("_copies"))
+    taken = rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
     return taken.select(*docs.columns)
 
 
