@@ -24,9 +24,16 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    copies = near_duplicates(docs, shingle=3, max_bits=3).filter("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each group of near duplicates.
+
+    Exactly one row of a group stays: of rows that repeat the smallest id any one, and a row without
+    doc_id only if no row of the group has one.
+    """
+    rows = numbered(docs)
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    found = near_duplicates(rows.select(name.alias("doc_id"), "text"), shingle=3, max_bits=3)
+    copies = found.filter("doc_id != component_id").select("doc_id._row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
 
 
 def no_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
