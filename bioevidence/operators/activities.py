@@ -42,11 +42,14 @@ def is_selected_measurement(type_col: str = "standard_type", units_col: str = "s
     return (F.col(type_col) == F.lit(SELECTED_TYPE)) & (F.col(units_col) == F.lit(SELECTED_UNITS))
 
 
-def measured_potency(activities: DataFrame) -> DataFrame:
-    """IC50/nM records on any target with a molecule and a positive ``pchembl``, read as in silver."""
+def measured_potency(activities: DataFrame, *more: str) -> DataFrame:
+    """IC50/nM records on any target with a molecule and a positive ``pchembl``, read as in silver.
+
+    Columns named in ``more`` are kept, too.
+    """
     p = lenient_number("pchembl_value")
     usable = activities.where(is_selected_measurement() & F.col("molecule_chembl_id").isNotNull() & (p > 0))
-    return usable.select("target_chembl_id", "assay_chembl_id", "molecule_chembl_id", "canonical_smiles", p.alias("pchembl"))
+    return usable.select("target_chembl_id", "assay_chembl_id", "molecule_chembl_id", "canonical_smiles", p.alias("pchembl"), *more)
 
 
 def select_panel(activities: DataFrame, panel: DataFrame) -> DataFrame:

@@ -237,3 +237,6 @@ UNKNOWN = "Unknown"
 DEFAULT_DISEASE = "MONDO_9004000"
 # Default gene of the single-gene activity sample.
 DEFAULT_GENE = "krva"
+
+# How control characters are written inside a Python literal.
+LITERAL_ESCAPES = {chr(c): repr(chr(c))[1:-1] for c in [*range(0x20), *range(0x7F, 0xA0)]}

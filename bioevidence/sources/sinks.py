@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.literals import from_literal, to_literal
+
 # CSV options for RFC 4180 output: quotes doubled, blanks kept, null and '' both empty.
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -44,20 +46,30 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return int(obs.get["n"])
 
 
-def text_columns(df: DataFrame) -> DataFrame:
-    """Turn arrays, maps and structs into JSON text so a flat file can hold them."""
+NESTED = (T.ArrayType, T.MapType, T.StructType)
+
+
+def text_columns(df: DataFrame, python: bool = False) -> DataFrame:
+    """Turn arrays, maps and structs into text so a flat file can hold them: JSON, or Python literals."""
     cols = []
     for field in df.schema.fields:
-        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            cols.append(F.to_json(F.col(field.name)).alias(field.name))
-        else:
-            cols.append(F.col(field.name))
+        value = F.col(field.name)
+        if isinstance(field.dataType, NESTED):
+            value = (to_literal(value, field.dataType) if python else F.to_json(value)).alias(field.name)
+        cols.append(value)
     return df.select(cols)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a headed CSV dataset; nested values are written as JSON text."""
-    text_columns(df).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, python: bool = False) -> None:
+    """Write ``df`` as a headed CSV dataset; nested values are written as JSON text or as Python literals."""
+    text_columns(df, python).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+
+
+def read_literal_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a headed CSV dataset whose nested values are Python literals.  An empty field is null."""
+    flat = [T.StructField(f.name, T.StringType() if isinstance(f.dataType, NESTED) else f.dataType) for f in schema.fields]
+    rows = read_csv_text(spark, path, T.StructType(flat))
+    return rows.select(*(from_literal(f.name, f.dataType).alias(f.name) if isinstance(f.dataType, NESTED) else F.col(f.name) for f in schema.fields))
 
 
 def read_csv_text(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
