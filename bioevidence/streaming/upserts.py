@@ -1,9 +1,8 @@
 """Keyed tables kept current from streaming updates.
 
 A streaming aggregation in update mode emits, per micro-batch, the new value of every key
-it touched.  Each batch is written to its own ``batch_id`` partition with dynamic partition
-overwrite, so a batch replayed after a failure replaces its own output instead of adding to
-it; the current table is, per key, the row of its latest batch.
+it touched.  Each batch is written to its own ``batch_id`` partition, so a batch replayed after a
+failure replaces its own output instead of adding to it; the current table is, per key, the row of its latest batch.
 
 Once many batches have come, :func:`compact` writes the current table as a new base, and reads
 start from there.
@@ -22,16 +21,13 @@ BATCHES_PER_BASE = 20
 
 
 def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that writes each batch's updated keys idempotently under ``path``."""
+    """A ``foreachBatch`` function that writes each batch's updated keys idempotently under ``path``.
+
+    A batch without rows is written, too, so the table has its columns before anything has landed.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{path}/updates")
-        )
+        batch.write.mode("overwrite").parquet(f"{path}/updates/batch_id={batch_id}")
 
     return write
 

@@ -93,3 +93,12 @@ def test_compacted_updates_give_the_same_table(spark):
         U.compact(spark, path, ["k"], batches=3)
         assert dict(tuple(r) for r in U.current_rows(spark, path, ["k"]).collect()) == want
     assert U._since_base(spark, path)[0].select("batch_id").distinct().count() < 3
+
+
+@pytest.mark.parametrize("job", [ST.silver_activities_stream, ST.molecule_profile_stream, ST.daily_extract_counts_stream])
+def test_nothing_landed_gives_empty_tables(spark, small, job):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t = Tables(spark, small)
+    t.activities.limit(0).write.parquet(f"{folder}/activities.parquet")
+    t.panel_targets.write.parquet(f"{folder}/panel_targets.parquet")
+    assert job(spark, folder).collect() == []
