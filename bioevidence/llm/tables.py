@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +16,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(df: DataFrame) -> DataFrame:
-    """``df`` with a number ``_row`` of its own for every row, stored so that it holds however often it is read."""
-    return stored(df.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, made longer if ``df`` has such a column."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
+def with_row_ids(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` with a value of its own for every row, and the name of that column.
+
+    Rows read straight from files are known by their place there, so nothing is stored.  Others
+    are stored with a number, so that it holds however often they are read.
+    """
+    name = unused(df, "row_id")
+    try:
+        place = df.metadataColumn("_metadata")
+        return df.withColumn(name, F.struct(place["file_path"].alias("file"), place["row_index"].alias("at"))), name
+    except AnalysisException:
+        return stored(df.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
 
 
 def documents(spark, folder: str) -> DataFrame:
