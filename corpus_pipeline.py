@@ -14,7 +14,7 @@ from bioevidence.llm.hilbert import hilbert_shards
 from bioevidence.llm.mixing import mixed
 from bioevidence.llm.quality_model import THRESHOLD, fitted, scorer
 from bioevidence.llm.simhash import near_duplicates
-from bioevidence.llm.tables import documents, numbered, stored
+from bioevidence.llm.tables import documents, stored, unused, with_row_ids
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,11 +29,11 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Exactly one row of a group stays: of rows that repeat the smallest id any one, and a row without
     doc_id only if no row of the group has one.
     """
-    rows = numbered(docs)
-    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    rows, row_id = with_row_ids(docs)
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row_id)
     found = near_duplicates(rows.select(name.alias("doc_id"), "text"), shingle=3, max_bits=3)
-    copies = found.filter("doc_id != component_id").select("doc_id._row")
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    copies = found.filter("doc_id != component_id").select(f"doc_id.{row_id}")
+    return rows.join(copies, row_id, "left_anti").select(*docs.columns)
 
 
 def no_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +46,10 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Rows without doc_id and rows that repeat one are taken on their own account.
     """
-    rows = numbered(docs)
-    copies = mixed(rows, carried=("_row",)).filter("copies > 0").select("_row", F.col("copies").alias("_copies"))
-    taken = rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    rows, row_id = with_row_ids(docs)
+    times = unused(rows, "times")
+    copies = mixed(rows, carried=(row_id,)).filter("copies > 0").select(row_id, F.col("copies").alias(times))
+    taken = rows.join(copies, row_id).withColumn(times, F.explode(F.sequence(F.lit(1), times)))
     return taken.select(*docs.columns)
 
 
