@@ -18,7 +18,6 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -46,13 +45,16 @@ class Tokenizers:
         self.bytes_a = [self.a.decode_single_token_bytes(i) for i in range(self.a.n_vocab)]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.lengths_a, self.lengths_b = np.array(list(map(len, self.bytes_a))), np.array(list(map(len, self.bytes_b)))
         # Each id as text, followed by what comes after it: within its side of a group, then at the end.
-        self.digits = [f"{i}{end}".encode() for n, ends in ((len(self.bytes_a), ",|"), (len(self.bytes_b), ",;")) for i in range(n) for end in ends]
+        digits = [f"{i}{end}".encode() for n, ends in ((len(self.bytes_a), ",|"), (len(self.bytes_b), ",;")) for i in range(n) for end in ends]
+        self.digits = np.array(digits).view(np.uint8).reshape(len(digits), -1)
 
     def encode(self, text: str) -> tuple[list[int], list[int]]:
-        """Token ids of a blank and the text under both; none if either does not give back its bytes.
+        """Token ids of a blank and the text under both; none if the pieces do not give back its bytes.
 
-        Very long texts are encoded in parts that are cut at a blank between two words.
+        A byte-level tokenizer always does.  Very long texts are encoded in parts that are cut at a
+        blank between two words.
         """
         a, b, start = [], [], 0
         while start < len(text):
@@ -62,8 +64,7 @@ class Tokenizers:
             b += self.b.encode(text[start:end])
             # Both put the blank before the next part anew.
             start = end + 1 if blank else end
-        whole = (" " + text).encode() if text else b""
-        same = b"".join(map(self.bytes_a.__getitem__, a)) == whole == b"".join(map(self.bytes_b.__getitem__, b))
+        same = not text or b"".join(map(self.bytes_b.__getitem__, b)) == (" " + text).encode()
         return (a, b) if same else ([], [])
 
 
@@ -77,10 +78,13 @@ def gallop(short: list[int], long: list[int]) -> list[int]:
     """For each number of ``short`` how many of ``long`` are smaller; both lists rise."""
     ranks, low, n = [], 0, len(long)
     for end in short:
-        high, step = low, 1
-        while high < n and long[high] < end:
-            low, high, step = high + 1, high + step, 2 * step
-        low = bisect_left(long, end, low, min(high, n))
+        if low < n and long[low] < end:
+            low += 1
+            if low < n and long[low] < end:
+                step = 1
+                while low + step < n and long[low + step] < end:
+                    low, step = low + step, 2 * step
+                low = bisect_left(long, end, low + 1, min(low + step, n))
         ranks.append(low)
     return ranks
 
@@ -88,12 +92,12 @@ def gallop(short: list[int], long: list[int]) -> list[int]:
 class Alignment:
     """Groups and links of two lists of tokens over the same bytes."""
 
-    def __init__(self, lengths_a: Iterable[int], lengths_b: Iterable[int]):
-        ends_a, ends_b = list(accumulate(lengths_a)), list(accumulate(lengths_b))
+    def __init__(self, lengths_a: np.ndarray, lengths_b: np.ndarray):
+        ends_a, ends_b = np.cumsum(lengths_a), np.cumsum(lengths_b)
         self.swapped = len(ends_b) < len(ends_a)
         short, long = (ends_b, ends_a) if self.swapped else (ends_a, ends_b)
-        rank = np.array(gallop(short, long), np.int64)
-        common = np.array(long, np.int64)[rank] == np.array(short, np.int64)
+        rank = np.array(gallop(short.tolist(), long.tolist()), np.int64)
+        common = long[rank] == short
         # A token of the short list overlaps the long list's tokens from the one that holds its
         # first byte to the one that holds its last.
         first = np.r_[0, (rank + common)[:-1]][: len(rank)]
@@ -117,7 +121,8 @@ class Alignment:
 
 def aligned(text: str | None, both: Tokenizers) -> tuple[np.ndarray, np.ndarray, Alignment]:
     a, b = both.encode(text or "")
-    return np.array(a, np.int64), np.array(b, np.int64), Alignment((len(both.bytes_a[i]) for i in a), (len(both.bytes_b[i]) for i in b))
+    a, b = np.array(a, np.int64), np.array(b, np.int64)
+    return a, b, Alignment(both.lengths_a[a], both.lengths_b[b])
 
 
 def groups_text(a: np.ndarray, b: np.ndarray, found: Alignment, both: Tokenizers) -> bytes:
@@ -129,7 +134,8 @@ def groups_text(a: np.ndarray, b: np.ndarray, found: Alignment, both: Tokenizers
     order = np.zeros(len(a) + len(b), np.int64)
     order[np.arange(len(a)) + np.r_[0, ends_b][group_a]] = 2 * a + last_a
     order[np.arange(len(b)) + ends_a[group_b]] = 2 * (b + len(both.bytes_a)) + last_b
-    return b"".join(map(both.digits.__getitem__, order.tolist()))[:-1]
+    letters = both.digits[order]
+    return letters[letters != 0].tobytes()[:-1]
 
 
 def aligned_groups(docs: DataFrame, ranks: str, model: bytes) -> DataFrame:

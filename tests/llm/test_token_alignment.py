@@ -74,10 +74,18 @@ def expected(texts, tokens):
     return rows, [g for _, _, g, _ in found]
 
 
-@pytest.mark.parametrize("known_links, text_at_once", [(1 << 20, 1 << 20), (100, 50), (0, 1)])
-def test_links_and_groups_equal_plain_comparison(spark, monkeypatch, files, plain, known_links, text_at_once):
-    # With few known links the others are joined; short parts cut texts between all words.
-    monkeypatch.setattr(token_alignment, "TEXT_AT_ONCE", text_at_once)
+@pytest.mark.parametrize("at_once", [1, 30])
+def test_texts_in_parts_have_the_same_tokens(monkeypatch, files, at_once):
+    both = token_alignment.tokenizers(*files)
+    texts = [t or "" for t in ODD] + [prose(i, 30) + " é1 2 ... 3" for i in range(20)]
+    whole = [both.encode(t) for t in texts]
+    monkeypatch.setattr(token_alignment, "TEXT_AT_ONCE", at_once)
+    assert [both.encode(t) for t in texts] == whole
+
+
+@pytest.mark.parametrize("known_links", [1 << 20, 100, 0])
+def test_links_and_groups_equal_plain_comparison(spark, files, plain, known_links):
+    # With few known links the others are joined.
     rng = random.Random(known_links)
     texts = ODD + [prose(i % 7, rng.randint(1, 30)) + rng.choice(["", ".", "  ", "é1 2"]) for i in range(40)]
     df = spark.createDataFrame([(i, t, "r", "a", "n") for i, t in enumerate(texts)], SCHEMA).repartition(3)
