@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,13 +30,15 @@ LETTERS = bytes.maketrans(SEPARATORS + bytes(range(65, 91)), b"." * len(SEPARATO
 BLANK = re.compile(rb"[ \t]")
 UNKNOWN_LANGUAGE = "und"
 # Bytes of text split at once, and distinct words held before their counts are passed on.
-TEXT_AT_ONCE = 1 << 22
+TEXT_AT_ONCE = 1 << 23
 WORDS_AT_ONCE = 1 << 19
 # Suffixes that a group should hold at most.  Larger corpora get larger groups, so that the number
 # of groups and of split prefixes, which every task knows, stays bounded.
 BUDGET = 1 << 20
 MOST_GROUPS = 1 << 16
 BUCKETS = 1 << 18
+# The most frequent words travel as two bytes.  One more code says that a word's number follows in full.
+SHORT_CODES = (1 << 16) - 1
 # Bits of the filter that lets frequent words through.
 FILTER_BITS = 1 << 26
 # A frequent word is part of very many phrases, so joins find its count in this many places.
@@ -153,41 +156,50 @@ def suffixes_of(batches: Iterable[pa.RecordBatch], longest: int, salt: int, freq
             yield found
 
 
-def summed(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows in order and how often each occurs."""
-    rows = rows[np.lexsort(rows.T[::-1])]
+def summed(rows: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows in order and the sums of their ``n``."""
+    order = np.lexsort(rows.T[::-1])
+    rows, n = rows[order], n[order]
     first = np.flatnonzero(np.r_[True, (rows[1:] != rows[:-1]).any(1)][: len(rows)])
-    return rows[first], np.diff(np.r_[first, len(rows)])
+    return rows[first], np.add.reduceat(n, first) if len(first) else n
 
 
-def subtree_nodes(batches: Iterable[pa.RecordBatch], longest: int, least: int) -> Iterator[pa.RecordBatch]:
-    """Nodes (w1, w2, ..., n) of two words or more from sorted leaves (w1, w2, ..., n, split).
+def pack(rows: np.ndarray, n: np.ndarray, short: np.ndarray) -> tuple[bytes, bytes]:
+    """Sorted suffixes and how often each occurs: columns of two-byte codes, and the numbers of words without one."""
+    words = rows.T.ravel()
+    codes = np.minimum(np.searchsorted(short, words), len(short) - 1)
+    coded = short[codes] == words
+    codes[~coded] = SHORT_CODES
+    return zstandard.compress(n.astype("<u4").tobytes() + codes.astype("<u2").tobytes(), 1), words[~coded].tobytes()
+
+
+def unpack(packed: bytes, full: bytes, longest: int, short: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What ``pack`` was given."""
+    data = zstandard.decompress(packed)
+    size = len(data) // (4 + 2 * longest)
+    codes = np.frombuffer(data, "<u2", offset=4 * size)
+    words = short[np.minimum(codes, len(short) - 1)]
+    words[codes == SHORT_CODES] = np.frombuffer(full, np.int64)
+    return words.reshape(longest, size).T, np.frombuffer(data, "<u4", size).astype(np.int64)
+
+
+def subtree_nodes(rows: np.ndarray, n: np.ndarray, least: int, hot: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(paths, occurrences) of the nodes of two words or more above the given leaves, level by level.
 
     A node with fewer than ``least`` occurrences is left out unless its prefix was split, in which
     case other groups hold more of it.
     """
-    names = [f"w{i + 1}" for i in range(longest)] + ["n"]
-    still_open = {depth: np.zeros((0, longest + 2), np.int64) for depth in range(2, longest + 1)}
-
-    def closed(rows: np.ndarray, depth: int, last: bool) -> np.ndarray:
-        rows = np.concatenate([still_open[depth], rows[rows[:, depth - 1] != 0]])
-        if not len(rows):
-            return rows
-        first = np.flatnonzero(np.r_[True, (rows[1:, :depth] != rows[:-1, :depth]).any(1)])
-        nodes = rows[first]
-        nodes[:, depth:longest] = 0
-        nodes[:, longest] = np.add.reduceat(rows[:, longest], first)
-        if not last:
-            still_open[depth], nodes = nodes[-1:], nodes[:-1]
-        return nodes[(nodes[:, longest] >= least) | (nodes[:, longest + 1] > depth)]
-
-    def as_batch(rows: np.ndarray, last: bool = False) -> pa.RecordBatch:
-        nodes = np.concatenate([closed(rows, depth, last) for depth in still_open])
-        return pa.RecordBatch.from_arrays([pa.array(nodes[:, i]) for i in range(longest + 1)], names)
-
-    for batch in batches:
-        yield as_batch(np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns], axis=1))
-    yield as_batch(np.zeros((0, longest + 2), np.int64), last=True)
+    rows, n = summed(rows, n)
+    _, n_words = split_prefixes(rows, hot)
+    for depth in range(2, rows.shape[1] + 1):
+        here = np.flatnonzero(rows[:, depth - 1])
+        if not len(here):
+            return
+        path = rows[here, :depth]
+        first = np.flatnonzero(np.r_[True, (path[1:] != path[:-1]).any(1)])
+        found = np.add.reduceat(n[here], first)
+        kept = (found >= least) | (n_words[here[first]] > depth)
+        yield np.pad(path[first[kept]], ((0, 0), (0, rows.shape[1] - depth))), found[kept]
 
 
 def frequent_phrases(docs: DataFrame, words: DataFrame, salt: int, least: int, longest: int, budget: int) -> DataFrame:
@@ -233,18 +245,37 @@ def frequent_phrases(docs: DataFrame, words: DataFrame, salt: int, least: int, l
         group_of[at], room = group, room - size
     split_at, groups = spark.sparkContext.broadcast(hot), spark.sparkContext.broadcast(group_of)
 
-    names = [f"w{i + 1}" for i in range(longest)]
-    columns = ", ".join(f"{c} long" for c in [*names, "n", "split"])
+    # 0, which stands for no word, has a code of its own.
+    most = words.orderBy(F.desc("n"), "id").limit(SHORT_CODES - 1).select("id").toArrow()["id"].to_numpy()
+    short = spark.sparkContext.broadcast(np.sort(np.r_[0, most]))
 
     def leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in suffixes_of(batches, longest, salt, frequent.value):
-            rows, n = summed(rows)
-            prefix, n_words = split_prefixes(rows, split_at.value)
-            group = groups.value[prefix & (BUCKETS - 1)]
-            yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in rows.T.copy()), pa.array(n), pa.array(n_words), pa.array(group)], [*names, "n", "split", "group"])
+            rows, n = summed(rows, np.ones(len(rows), np.int64))
+            group = groups.value[split_prefixes(rows, split_at.value)[0] & (BUCKETS - 1)]
+            order = np.argsort(group, kind="stable")
+            rows, n = rows[order], n[order]
+            found, first = np.unique(group[order], return_index=True)
+            packed = [pack(rows[i:j], n[i:j], short.value) for i, j in zip(first, [*first[1:], len(rows)])]
+            yield pa.RecordBatch.from_arrays([pa.array(found), *(pa.array([p[i] for p in packed], pa.binary()) for i in (0, 1))], ["group", "packed", "full"])
 
-    grouped = texts.mapInArrow(leaves, f"{columns}, group int").repartitionById(group + 1, "group").drop("group").sortWithinPartitions(*names)
-    nodes = grouped.mapInArrow(lambda batches: subtree_nodes(batches, longest, least), ", ".join(f"{c} long" for c in [*names, "n"]))
+    names = [f"w{i + 1}" for i in range(longest)]
+
+    def nodes_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [(np.zeros((0, longest), np.int64), np.zeros(0, np.int64))], 0
+        for batch in batches:
+            for packed, full in zip(batch.column("packed").to_pylist(), batch.column("full").to_pylist()):
+                held.append(unpack(packed, full, longest, short.value))
+                size += len(held[-1][1])
+                if size > 2 * budget:
+                    # Suffixes that come from many tasks are joined early.
+                    held = [summed(*map(np.concatenate, zip(*held)))]
+                    size = len(held[0][1])
+        for paths, n in subtree_nodes(*map(np.concatenate, zip(*held)), least, split_at.value):
+            yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in paths.T.copy()), pa.array(n)], [*names, "n"])
+
+    grouped = texts.mapInArrow(leaves, "group int, packed binary, full binary").repartitionById(group + 1, "group")
+    nodes = grouped.mapInArrow(nodes_of, ", ".join(f"{c} long" for c in [*names, "n"]))
     path = F.filter(F.array(*names), lambda w: w != 0).alias("path")
     return nodes.groupBy(*names).agg(F.sum("n").alias("n")).filter(F.col("n") >= least).select(path, "n")
 

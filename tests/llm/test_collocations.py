@@ -6,6 +6,7 @@ import collections
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 from bioevidence.llm import collocations
@@ -52,10 +53,27 @@ def texts(seed):
     return rows + rows[-3:]
 
 
-@pytest.mark.parametrize("budget, text_at_once, top", [(1 << 20, 1 << 22, 50), (20, 64, 50), (200, 300, None)])
-def test_phrases_equal_plain_counting(spark, monkeypatch, budget, text_at_once, top):
-    # Small budgets split common prefixes over several words; short runs cut texts in many places.
-    monkeypatch.setattr(collocations, "TEXT_AT_ONCE", text_at_once)
+@pytest.mark.parametrize("at_once", [1, 20, 1 << 20])
+def test_every_word_begins_one_run_and_sees_what_follows(monkeypatch, at_once):
+    monkeypatch.setattr(collocations, "TEXT_AT_ONCE", at_once)
+    rows = texts(at_once)
+    batch = pa.RecordBatch.from_pylist([{"text": t, "lang": lang} for t, lang in rows])
+    found = collections.Counter()
+    for lang, run, new in collocations.runs_of_words(batch, 2):
+        found.update((lang, *run[i : i + 3]) for i in range(new))
+    want = collections.Counter()
+    for lang in {lang for _, lang in rows}:
+        lower = re.sub("[A-Z]", lambda m: m[0].lower(), ".".join(t or "" for t, of in rows if of == lang))
+        run = re.findall(rb"[^ \t]+", re.sub("[.,;:!?\n-\r]", " . ", lower).encode())
+        want.update(("und" if lang is None else lang, *run[i : i + 3]) for i in range(len(run)))
+    assert found == want
+
+
+@pytest.mark.parametrize("budget, short_codes, top", [(1 << 20, 65535, 50), (20, 4, 50), (200, 2, None)])
+def test_phrases_equal_plain_counting(spark, monkeypatch, budget, short_codes, top):
+    # Small budgets split common prefixes over several words.  With few short codes most words
+    # travel by their full numbers.
+    monkeypatch.setattr(collocations, "SHORT_CODES", short_codes)
     rows = texts(budget)
     df = spark.createDataFrame([(*r, 1, "p", 2) for r in rows], SCHEMA).repartition(3)
     got = collocations.collocations(df, top=top, least=5, longest=4, budget=budget).collect()
