@@ -9,6 +9,8 @@ from ..functions import lenient_number
 from ..schemas import TIER_VERY_HIGH
 from .activities import measured_potency, panel_with_ids
 
+ASSAYS_PER_BLOCK = 200
+
 
 def tier_counts(silver_rows: DataFrame) -> DataFrame:
     """Rows and distinct molecules per (panel target, potency tier) that occurs."""
@@ -101,21 +103,26 @@ def assay_summary(activities: DataFrame) -> DataFrame:
     )
 
 
-def assay_agreement(activities: DataFrame) -> DataFrame:
+def assay_agreement(activities: DataFrame, block: int = ASSAYS_PER_BLOCK) -> DataFrame:
     """How far the potencies of every two assays of a target differ over the molecules they share.
 
     An assay's value for a molecule is its best one, so repeated landings change nothing.  Values
-    are paired within one target and molecule, never across a whole target.
+    are paired within one target and molecule, never across a whole target.  A molecule that very
+    many assays of a target tested has its assays dealt into blocks of about ``block``, and each
+    two blocks are paired on their own.
     """
-    values = (
-        measured_potency(activities)
-        .groupBy("target_chembl_id", "molecule_chembl_id", F.col("assay_chembl_id").alias("assay_a"))
-        .agg(F.max("pchembl").alias("_a"))
-    )
-    others = values.withColumnsRenamed({"assay_a": "assay_b", "_a": "_b"})
+    pair = ["target_chembl_id", "molecule_chembl_id"]
+    values = measured_potency(activities).groupBy(*pair, F.col("assay_chembl_id").alias("assay")).agg(F.max("pchembl").alias("value"))
+    blocks = values.groupBy(*pair).agg(F.ceil(F.count("*") / block).alias("blocks")).where(F.col("blocks") > 1)
+    dealt = values.join(blocks, pair, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("assay"), "blocks"))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    # Both sides say which block meets which, so every two assays meet exactly once.
+    a = dealt.select(*pair, F.col("own").alias("block_a"), every.alias("block_b"), F.col("assay").alias("assay_a"), F.col("value").alias("_a"))
+    b = dealt.select(*pair, every.alias("block_a"), F.col("own").alias("block_b"), F.col("assay").alias("assay_b"), F.col("value").alias("_b"))
     gap = F.abs(F.col("_a") - F.col("_b"))
     return (
-        values.join(others, ["target_chembl_id", "molecule_chembl_id"])
+        a.join(b, [*pair, "block_a", "block_b"])
         .where(F.col("assay_a") < F.col("assay_b"))
         .groupBy("target_chembl_id", "assay_a", "assay_b")
         .agg(F.count(F.lit(1)).alias("n_shared"), F.avg(gap).alias("mean_abs_diff"), F.max(gap).alias("max_abs_diff"))
