@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import io
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -34,6 +35,8 @@ TOKENS_PER_FILE = 1 << 23
 TEXT_AT_ONCE = 1 << 18
 # How the rank files split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# A blank inside running text.  A token starts there, whatever surrounds it.
+BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
 MANIFEST = "doc_id long, part int, parts int, n_tokens int, file string, row int, start int"
 _encoders: dict[int, tiktoken.Encoding] = {}
 
@@ -47,12 +50,11 @@ def encoder(ranks: str) -> tiktoken.Encoding:
 
 
 def encoded(text: str | None, tokens: tiktoken.Encoding) -> np.ndarray:
-    """Token ids of a whole text.  Very long ones are encoded in pieces cut before a space."""
+    """Token ids of a whole text.  Very long ones are encoded in parts, which changes no token."""
     text, found, start = text or "", [], 0
     while start < len(text):
-        end = start + TEXT_AT_ONCE
-        cut = text.rfind(" ", start + 1, end) if end < len(text) else len(text)
-        end = cut if cut > start else end
+        blank = BETWEEN_WORDS.search(text, start + TEXT_AT_ONCE)
+        end = blank.start() if blank else len(text)
         found.append(np.array(tokens.encode_ordinary(text[start:end]), np.uint32))
         start = end
     return np.concatenate(found or [np.zeros(0, np.uint32)])

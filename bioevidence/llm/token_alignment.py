@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -25,14 +24,12 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bioevidence.llm.packing import encoder
+from bioevidence.llm.packing import BETWEEN_WORDS, encoder
 from bioevidence.llm.tables import documents, stored
 
 TEXT_AT_ONCE = 1 << 20
 # Links whose document counts every task knows.
 KNOWN_LINKS = 1 << 20
-# A blank inside running text.  Both tokenizers start a token there, whatever surrounds it.
-BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
 PROFILE = "row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, a array<int>, b array<int>, times array<int>"
 GROUPS = "doc_id long, groups array<struct<a: array<int>, b: array<int>>>"
 
