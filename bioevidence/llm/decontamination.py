@@ -4,7 +4,8 @@ Texts are reduced to letters and digits in one Unicode form, without case.  A do
 the item, wherever it starts, occurs there with at most k edits.  Such a place shares at least
 ``length - q + 1 - k * q`` runs of q letters with the window, and all of them lie within k
 diagonals.  So shared runs are counted in overlapping diagonal bands, windows under the bound are
-dropped, and a banded alignment settles the others.
+dropped, and a banded alignment settles the others.  Items that only share a stock phrase with a
+text pass this first count, so a second one over shorter runs comes before the alignment.
 
 Items under ``MIN_LETTERS`` letters are too short for edits.  They are found as whole words only.
 """
@@ -22,15 +23,17 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bioevidence.llm.tables import documents, stored
+from bioevidence.llm.tables import documents, stored, unused
 
 Q = 12
+SHORT_Q = 4
 # About 13 words, long enough that unrelated texts don't share them by chance.
 WINDOW = 64
 EDITS_PER_LETTER = 0.05
 MIN_LETTERS = 40
 TEXT_AT_ONCE = 1 << 20
 WINDOWS_AT_ONCE = 1 << 12
+HITS_AT_ONCE = 1 << 21
 BLOCK_BYTES = 4 << 20
 FILTER_BITS = 22
 FACTOR = 0x9E3779B97F4A7C15
@@ -117,6 +120,8 @@ class PassageIndex:
         self.budget = (self.length * EDITS_PER_LETTER).astype(np.int64)
         self.least = self.length - Q + 1 - self.budget * Q
         self.step = int(self.budget.max(initial=0)) + 1
+        self.letters = np.concatenate([*self.texts, np.zeros(2 * WINDOW, np.uint32)])
+        self.begins = np.cumsum(self.size) - self.size
         each = [runs(t)[0] for t in self.texts]
         keys = np.concatenate(each) if each else np.zeros(0, np.uint64)
         order = np.argsort(keys, kind="stable")
@@ -138,6 +143,16 @@ class PassageIndex:
         """
         found = runs(data)[0]
         at = np.flatnonzero(self.seen[found >> np.uint64(64 - FILTER_BITS)])
+        # Runs that many items share are worked through in parts.  Each goes on for the length of a passage.
+        shared = np.searchsorted(self.keys, found[at], "right") - np.searchsorted(self.keys, found[at])
+        at, shared = at[shared > 0], shared[shared > 0]
+        cuts = np.flatnonzero(np.diff(np.cumsum(shared) // HITS_AT_ONCE)) + 1
+        for first, stop in zip(np.r_[0, cuts], np.r_[cuts, len(at)] if len(at) else ()):
+            part = at[first : np.searchsorted(at, at[stop - 1] + 2 * WINDOW, "right")]
+            yield from self.candidates_at(part, found, data, begins)
+
+    def candidates_at(self, at: np.ndarray, found: np.ndarray, data: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """The candidates among the runs at some places of the texts."""
         where, entry = equal_keys(self.keys, found[at])
         if not len(entry):
             return
@@ -162,7 +177,34 @@ class PassageIndex:
         new = np.flatnonzero((key[1:] != key[:-1]) | (text[1:] != text[:-1]) | (start[1:] > stop[:-1] + 1)) + 1
         heads, tails = np.r_[0, new], np.r_[new, len(key)] - 1
         diagonal = key[heads] % bands * self.step - longest
-        yield from zip(*(x.tolist() for x in (item[heads], start[heads], stop[tails], diagonal, text[heads])))
+        places = np.stack([item[heads], start[heads], stop[tails], diagonal, text[heads]])
+        yield from zip(*places[:, self.worth_aligning(data, *places[:4])].tolist())
+
+    def worth_aligning(self, data: np.ndarray, item: np.ndarray, first: np.ndarray, last: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+        """Which candidates have a window that also shares enough runs of ``SHORT_Q`` letters within its band.
+
+        An alignment within the edit budget always does, so none is lost.  All candidates are
+        counted together, in pieces of ``WINDOW`` windows.
+        """
+        pieces = (last - first) // WINDOW + 1
+        owner = np.repeat(np.arange(len(item)), pieces)
+        start = first[owner] + WINDOW * (np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+        width, window, worth = 4 * self.step, np.arange(WINDOW), np.zeros(len(item), bool)
+        for some in np.split(np.arange(len(owner)), range(WINDOWS_AT_ONCE, len(owner), WINDOWS_AT_ONCE)):
+            of, begin = item[owner[some]], start[some]
+            length, budget = self.length[of, None], self.budget[of, None]
+            passage = self.letters.take((self.begins[of] + begin)[:, None] + np.arange(2 * WINDOW), mode="clip")
+            text = data.take((begin + diagonal[owner[some]])[:, None] - budget + np.arange(2 * WINDOW + width), mode="clip")
+            shared = np.zeros((len(some), 2 * WINDOW - SHORT_Q + 1), bool)
+            for d in range(width):
+                same = text[:, d : d + 2 * WINDOW] == passage
+                same = same[:, :-1] & same[:, 1:]
+                shared |= same[:, :-2] & same[:, 2:]
+            before = np.pad(np.cumsum(shared, axis=1, dtype=np.int32), ((0, 0), (1, 0)))
+            inside = np.take_along_axis(before, window + length - SHORT_Q + 1, 1) - before[:, :WINDOW]
+            enough = (inside >= length - SHORT_Q + 1 - budget * SHORT_Q) & (begin[:, None] + window <= last[owner[some], None])
+            worth[owner[some[enough.any(1)]]] = True
+        return worth
 
     def whole_words(self, data: np.ndarray, word: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """(id, letters, place, text) of the first copy in each text of each item too short for edits.
@@ -254,8 +296,8 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BL
     A document holds an item if it holds any 64 letters and digits in a row of it, or the whole of a
     shorter item, with at most one edit in twenty.  Items under ``MIN_LETTERS`` letters must be there
     as whole words without edits.  ``start`` counts the letters before the passage and ``letters``
-    those of the item, so that very short items can be set apart as common phrases.  Null and empty texts hold nothing, repeated rows are reported each, and other columns
-    are ignored.
+    those of the item, so that very short items can be set apart as common phrases.  Null and empty
+    texts hold nothing, repeated rows are reported each, and other columns are ignored.
     """
     # Each block's finds are stored before the next block is read.
     finders = passage_finders(benchmark, block_bytes)
@@ -275,9 +317,9 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, least_letters: int = 1,
     if len(blocks) == 1:
         return docs.filter(~leaks(passage_finder(blocks[0])))
     # Only the digests of leaking texts are stored block by block, not the documents.
-    digest = F.sha2("text", 256)
-    found = (stored(docs.filter(leaks(find)).select(digest.alias("_digest")).distinct(), "leaking_texts") for find in map(passage_finder, blocks))
-    return docs.join(reduce(DataFrame.unionByName, found), digest == F.col("_digest"), "left_anti")
+    name, digest = unused(docs, "digest"), F.sha2("text", 256)
+    found = (stored(docs.filter(leaks(find)).select(digest.alias(name)).distinct(), "leaking_texts") for find in map(passage_finder, blocks))
+    return docs.join(reduce(DataFrame.unionByName, found), digest == F.col(name), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
