@@ -103,6 +103,11 @@ def assay_summary(activities: DataFrame) -> DataFrame:
     )
 
 
+def assay_values(activities: DataFrame) -> DataFrame:
+    """(target_chembl_id, molecule_chembl_id, assay, value): the best potency each assay of a target gave a molecule."""
+    return measured_potency(activities).groupBy("target_chembl_id", "molecule_chembl_id", F.col("assay_chembl_id").alias("assay")).agg(F.max("pchembl").alias("value"))
+
+
 def assay_agreement(activities: DataFrame, block: int = ASSAYS_PER_BLOCK) -> DataFrame:
     """How far the potencies of every two assays of a target differ over the molecules they share.
 
@@ -112,7 +117,7 @@ def assay_agreement(activities: DataFrame, block: int = ASSAYS_PER_BLOCK) -> Dat
     two blocks are paired on their own.
     """
     pair = ["target_chembl_id", "molecule_chembl_id"]
-    values = measured_potency(activities).groupBy(*pair, F.col("assay_chembl_id").alias("assay")).agg(F.max("pchembl").alias("value"))
+    values = assay_values(activities)
     blocks = values.groupBy(*pair).agg(F.ceil(F.count("*") / block).alias("blocks")).where(F.col("blocks") > 1)
     dealt = values.join(blocks, pair, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     dealt = dealt.withColumn("own", F.pmod(F.xxhash64("assay"), "blocks"))

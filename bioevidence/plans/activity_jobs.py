@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..operators import activities as A
 from ..operators import molecules as M
 from ..operators import target_stats as S
+from ..operators.assay_shifts import adjusted_potency
 from ..operators.quantiles import exact_median
 from ..schemas import ACTIVITY_COLUMNS, DEFAULT_GENE
 from ..session import lasting_dir, run_dir, versions
@@ -463,6 +464,11 @@ def potency_assay_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return S.assay_agreement(Tables(spark, folder).activities)
 
 
+def assay_adjusted_potency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per target and molecule: one potency from all its assays, corrected for assays that read high or low."""
+    return adjusted_potency(S.assay_values(Tables(spark, folder).activities))
+
+
 def molecule_panel_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Molecule by panel position (1 to 4) matrix of mean pChEMBL."""
     return M.panel_matrix(_silver_rows(spark, folder))
