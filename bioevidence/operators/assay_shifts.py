@@ -19,7 +19,7 @@ from ..session import cut_lineage
 TARGET, MOLECULE = "target_chembl_id", "molecule_chembl_id"
 
 
-def assay_shifts(values: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+def assay_shifts(values: DataFrame, tolerance: float = 1e-5) -> DataFrame:
     """(target_chembl_id, assay, shift) of every assay that shares a molecule with another one of its target.
 
     ``values`` is (target_chembl_id, molecule_chembl_id, assay, value), one row per key.  Shifts are
@@ -54,7 +54,7 @@ def assay_shifts(values: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     return assays.select(TARGET, "assay", "node").join(state.select("node", "shift"), "node").drop("node")
 
 
-def adjusted_potency(values: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+def adjusted_potency(values: DataFrame, tolerance: float = 1e-5) -> DataFrame:
     """Per target and molecule: its number of assays, plain mean and mean after the assays' shifts are taken off."""
     values = cut_lineage(values)
     shift = F.coalesce("shift", F.lit(0.0))
