@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bioevidence.llm.tables import documents, stored
+from bioevidence.llm.tables import documents, stored, unused
 from bioevidence.llm.text import n_bytes
 
 BITS = 5
@@ -92,7 +92,7 @@ def on_curve(df: DataFrame, by: list[str], bits: int = BITS) -> DataFrame:
 
     Each column is cut into 2**bits ranges of about equally many rows; a null is in the first.
     """
-    names = [f"_range{i}" for i in range(len(by))]
+    names = [unused(df, f"range{i}") for i in range(len(by))]
     coded = df.withColumns(dict(zip(names, _codes(df, by))))
     cuts = [i / (1 << bits) for i in range(1, 1 << bits)]
     bounds = coded.agg(*(F.percentile_approx(c, cuts) for c in names)).first()
@@ -114,28 +114,27 @@ def hilbert_shards(df: DataFrame, by: list[str], n_shards: int, key: str) -> Dat
     bound, so their row counts are added up in one place and sent to all tasks.  The rows
     themselves are shuffled once.
     """
-    placed = on_curve(df.drop("shard", "slot", "curve"), by, min(BITS, CELL_BITS // len(by)))
+    # The caller's columns travel as one, so that theirs and those used here can have the same names.
+    sides = [f"side{i}" for i in range(len(by))]
+    rows = df.select(F.struct(*(c for c in df.columns if c.lower() not in ("shard", "slot", "curve"))).alias("row"), F.col(key).alias("key"), *map(F.col, by))
+    rows = rows.toDF("row", "key", *sides)
+    placed = on_curve(rows, sides, min(BITS, CELL_BITS // len(by))).select("row", "key", "curve")
     cells = stored(placed.groupBy("curve").agg(F.count("*").alias("n")), "curve_cells")
     all_rows = cells.agg(F.sum("n")).first()[0] or 1
-    parts = cells.select(F.col("curve").alias("_cell"), F.ceil(F.col("n") * PARTS / all_rows).alias("_parts"))
-    cut = placed.join(F.broadcast(parts), F.col("curve") == F.col("_cell"), "left")
-    cut = cut.withColumn("_part", F.pmod(F.xxhash64(key), "_parts")).drop("_cell", "_parts")
-    sizes = cut.groupBy(F.col("curve").alias("_cell"), F.col("_part").alias("_of")).agg(F.count("*").alias("_n"))
-    before = F.sum("_n").over(Window.orderBy("_cell", "_of")) - F.col("_n")
-    offsets = stored(sizes.select("_cell", "_of", before.alias("_before")), "curve_offsets")
+    parts = cells.select(F.col("curve").alias("cell"), F.ceil(F.col("n") * PARTS / all_rows).alias("parts"))
+    cut = placed.join(F.broadcast(parts), F.col("curve") == F.col("cell"), "left")
+    cut = cut.withColumn("part", F.pmod(F.xxhash64("key"), "parts")).drop("cell", "parts")
+    sizes = cut.groupBy(F.col("curve").alias("cell"), F.col("part").alias("of")).agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.orderBy("cell", "of")) - F.col("n")
+    offsets = stored(sizes.select("cell", "of", before.alias("before")), "curve_offsets")
     # Sorted ranges already keep each part together, so numbering its rows needs no other shuffle.
-    within = F.row_number().over(Window.partitionBy("curve", "_part").orderBy(key))
-    numbered = cut.repartitionByRange("curve", "_part").withColumn("_within", within)
-    here = (F.col("curve") == F.col("_cell")) & (F.col("_part") == F.col("_of"))
-    ranked = numbered.join(F.broadcast(offsets), here, "left")
-    ranked = ranked.withColumn("_rank", F.col("_before") + F.col("_within") - 1)
-    shard = F.expr(f"_rank * {n_shards} div {all_rows}")
+    within = F.row_number().over(Window.partitionBy("curve", "part").orderBy("key"))
+    numbered = cut.repartitionByRange("curve", "part").withColumn("within", within)
+    here = (F.col("curve") == F.col("cell")) & (F.col("part") == F.col("of"))
+    ranked = numbered.join(F.broadcast(offsets), here, "left").withColumn("rank", F.col("before") + F.col("within") - 1)
+    shard = F.expr(f"rank * {n_shards} div {all_rows}")
     first = F.expr(f"(shard * {all_rows}L + {n_shards - 1}) div {n_shards}")
-    return (
-        ranked.withColumn("shard", shard.cast("int"))
-        .withColumn("slot", F.col("_rank") - first)
-        .drop("_cell", "_of", "_part", "_before", "_within", "_rank")
-    )
+    return ranked.withColumn("shard", shard.cast("int")).select("row.*", "curve", "shard", (F.col("rank") - first).alias("slot"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
