@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +36,25 @@ def test_short_repeated_and_equal_structures(spark):
         similar_structures(found.select(F.col("a").alias("smiles")), 0.5)
 
 
+def test_pairs_are_compared_block_by_block(spark):
+    rng = random.Random(5)
+    # Made-up texts with thousands of kinds of fragments, in families that differ by a few letters.
+    letters = "".join(map(chr, range(0x3B1, 0x3D1)))
+    texts = {1: "CCO"}
+    for i in range(2, 1300):
+        old = texts[rng.randrange(1, i)] if i % 3 else "".join(rng.choices(letters, k=rng.randrange(3, 40)))
+        at = rng.randrange(len(old))
+        texts[i] = old[:at] + rng.choice(letters) + old[at:]
+    texts = {i: t for t, i in {t: i for i, t in texts.items()}.items()}
+    found = similar_structures(spark.createDataFrame(list(texts.items()), "number long, smiles string"), 0.6, "number")
+    sets = {i: {t[j : j + 3] for j in range(len(t) - 2)} for i, t in texts.items()}
+    want = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a in sets for b in sets if a < b and not sets[a].isdisjoint(sets[b])}
+    rows = found.collect()
+    assert {(r.a, r.b): r.similarity for r in rows} == {k: v for k, v in want.items() if v >= 0.6} and len(rows) == len(set(rows)) > 100
+    # Candidates are settled where they are found and never stored or joined.
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_many_molecules_of_one_structure_get_the_smallest_ids(spark):
     rows = [(f"M{i:03}", "CCOCCN", "T1" if i % 2 else "T2", 1 if i % 2 else 2) for i in range(200)]
     silver = spark.createDataFrame(rows, "id_farmaco string, smiles string, diana_objetivo string, panel_pos int")
