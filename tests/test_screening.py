@@ -8,9 +8,11 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from bioevidence.operators.activities import measured_potency
 from bioevidence.operators.screening import panel_screen
-from bioevidence.operators.similarity import analogues, similar_structures
+from bioevidence.operators.similarity import analogues, cliffs, similar_structures
 from bioevidence.plans import screening_jobs as J
+from bioevidence.sources.tables import Tables
 
 from conftest import assert_same, data_dir, duck
 
@@ -97,3 +99,9 @@ def test_screen_without_usable_measurements(spark):
     one = [(1, "T1", "A", "M7", None, "IC50", "nM", "7.5")]
     assert [tuple(r) for r in panel_screen(spark.createDataFrame(one, ACTIVITY), panel).collect()] == [("M7", "P", 7.5, 6.0)]
     assert panel_screen(spark.createDataFrame([], ACTIVITY), panel).count() == 0
+
+
+def test_cliffs_are_the_same_in_blocks_of_any_size(spark, medium):
+    measured = measured_potency(Tables(spark, medium).activities)
+    whole, parts = (set(cliffs(measured, 0.6, 2.0, block).collect()) for block in (10_000, 150))
+    assert whole == parts and whole
