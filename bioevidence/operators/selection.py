@@ -56,21 +56,21 @@ def first_come(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     in both directions.  A node that is taken represents itself, and any other is represented by the first
     taken node that it is linked to.
     """
-    placed = nodes.select(F.col("node").alias("b"), F.col("place").alias("other"))
-    left = cut_lineage(nodes.join(edges.withColumnRenamed("a", "node"), "node", "left").join(placed, "b", "left").select("node", "place", "b", "other"))
-    taken = None
-    while not left.isEmpty():
-        first = left.groupBy("node", "place").agg(F.min("other").alias("before"))
-        new = cut_lineage(first.where(F.col("before").isNull() | (F.col("place") < F.col("before"))).select("node", "place"))
+    placed = lambda side: nodes.select(F.col("node").alias(side), F.col("place").alias(f"place_{side}"))
+    # Only earlier nodes matter to a node, so each link is kept once, from the later one.
+    links = edges.join(placed("a"), "a").join(placed("b"), "b").where(F.col("place_b") < F.col("place_a"))
+    links = cut_lineage(links.select("a", "b"))
+    open_nodes, left, taken = nodes.select("node"), links, None
+    while not open_nodes.isEmpty():
+        new = cut_lineage(open_nodes.join(left.select(F.col("a").alias("node")), "node", "left_anti"))
         taken = new if taken is None else taken.unionByName(new)
         # What is linked to a new one is settled, and no longer stands before others.
-        out = new.select("node").unionByName(left.join(new.select(F.col("node").alias("b")), "b", "left_semi").select("node")).distinct()
-        left = left.join(out, "node", "left_anti")
-        gone = out.select(F.col("node").alias("b"), F.lit(True).alias("gone"))
-        left = left.join(gone, "b", "left").select("node", "place", "b", F.when(F.col("gone").isNull(), F.col("other")).alias("other"))
-        left = cut_lineage(left)
+        out = cut_lineage(left.join(new.withColumnRenamed("node", "b"), "b", "left_semi").select(F.col("a").alias("node")).distinct())
+        left = left.join(out.withColumnRenamed("node", "a"), "a", "left_anti").join(out.withColumnRenamed("node", "b"), "b", "left_anti")
+        left = cut_lineage(left.select("a", "b"))
+        open_nodes = cut_lineage(open_nodes.join(new.unionByName(out), "node", "left_anti"))
     if taken is None:
         return nodes.select("node", F.col("node").alias("representative"))
-    stand_in = edges.join(taken.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min_by("b", "place").alias("of"))
+    stand_in = links.join(taken.withColumnRenamed("node", "b"), "b").join(placed("b"), "b").groupBy("a").agg(F.min_by("b", "place_b").alias("of"))
     # No two taken nodes are linked, so a taken one has no other to stand in for it.
     return nodes.join(stand_in, nodes.node == stand_in.a, "left").select("node", F.coalesce("of", "node").alias("representative"))

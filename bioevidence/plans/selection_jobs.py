@@ -55,11 +55,14 @@ def diverse_potent_molecules(spark: SparkSession, folder: str, potent: float = P
     # A molecule without a structure is a node of its own.  Its id can't be a structure because of the first character.
     node = F.when(F.length("smiles") >= FRAGMENT, F.concat(F.lit("="), "smiles")).otherwise(F.concat(F.lit("#"), "id_farmaco"))
     found = cut_lineage(found.select("id_farmaco", "max_pchembl", node.alias("node"), place.alias("place")))
-    nodes = found.groupBy("node").agg(F.min("place").alias("place"))
-    pairs = similar_structures(found.where("node like '=%'").select(F.expr("substring(node, 2)").alias("smiles")).distinct(), min_similarity)
-    edges = cut_lineage(pairs.select(F.concat(F.lit("="), "a").alias("a"), F.concat(F.lit("="), "b").alias("b")))
-    chosen = first_come(nodes, edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))))
-    leaders = nodes.select(F.col("node").alias("representative"), F.col("place.id_farmaco").alias("leader"))
-    return found.join(chosen.join(leaders, "representative"), "node").select(
+    # Links are many, so they hold numbers instead of texts.
+    nodes = found.groupBy("node").agg(F.min("place").alias("place")).withColumn("number", F.monotonically_increasing_id())
+    nodes = cut_lineage(nodes)
+    structures = nodes.where("node like '=%'").select("number", F.expr("substring(node, 2)").alias("smiles"))
+    edges = cut_lineage(similar_structures(structures, min_similarity, "number").select("a", "b"))
+    both_ways = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    chosen = first_come(nodes.select(F.col("number").alias("node"), "place"), both_ways).withColumnRenamed("node", "number")
+    leaders = nodes.select(F.col("number").alias("representative"), F.col("place.id_farmaco").alias("leader"))
+    return found.join(nodes.select("node", "number"), "node").join(chosen.join(leaders, "representative"), "number").select(
         "id_farmaco", "max_pchembl", (F.col("id_farmaco") == F.col("leader")).alias("is_chosen"), F.col("leader").alias("representative")
     )

@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from bioevidence.operators import selection
 from bioevidence.operators.selection import first_come, greedy_cover
 from bioevidence.plans import association_jobs, selection_jobs
 from bioevidence.plans.activity_jobs import MOLECULE_PROFILE_SQL, SILVER_WITH_ORDER_SQL
@@ -61,6 +62,15 @@ def test_first_come_equals_going_in_order(spark, n_links):
     assert {r.node: r.representative for r in got.collect()} == plain_choice(order, links)
 
 
+def test_first_come_stores_each_link_once(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(selection, "cut_lineage", lambda df: stored.append(df.count()) or df.localCheckpoint())
+    links = [(a, b) for a in range(40) for b in range(40) if a != b]
+    nodes = spark.createDataFrame([(n, -n) for n in range(40)], "node int, place int")
+    got = first_come(nodes, spark.createDataFrame(links, "a int, b int"))
+    assert {r.representative for r in got.collect()} == {39} and max(stored) == len(links) // 2
+
+
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_probe_sets_of_landed_tables(spark, sf):
     con = duck(data_dir(sf))
