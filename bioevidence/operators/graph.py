@@ -98,7 +98,12 @@ def pagerank(
     (target_chembl_id, rank, degree).
     """
     e = cut_lineage(molecule_classes(edges))
-    deg_t = cut_lineage(e.groupBy("t").agg(F.sum("w").alias("deg_t")))
+    # Every step shuffles the edges, so they hold numbers instead of ids.
+    targets = cut_lineage(e.groupBy("t").agg(F.sum("w").alias("deg_t")).withColumn("number", F.monotonically_increasing_id()))
+    classes = cut_lineage(e.select("m").distinct().withColumn("class", F.monotonically_increasing_id()))
+    numbered = e.join(targets.select("t", "number"), "t").join(classes, "m")
+    e = cut_lineage(numbered.select(F.col("class").alias("m"), F.col("number").alias("t"), F.col("deg_m").cast("int"), "w"))
+    deg_t = targets.select(F.col("number").alias("t"), "deg_t")
     molecules = e.agg(F.sum(F.col("w") / F.col("deg_m"))).first()[0] or 0
     n = max(1, round(molecules) + deg_t.count())
     base = (1.0 - damping) / n
@@ -119,4 +124,5 @@ def pagerank(
         ranks = current
         if moved is None or moved <= rel_tol:
             break
-    return ranks.select(F.col("t").alias("target_chembl_id"), "rank", F.col("deg_t").cast("bigint").alias("degree"))
+    named = ranks.withColumnRenamed("t", "number").drop("deg_t").join(targets, "number")
+    return named.select(F.col("t").alias("target_chembl_id"), "rank", F.col("deg_t").cast("bigint").alias("degree"))

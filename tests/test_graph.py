@@ -95,3 +95,13 @@ def test_molecules_with_the_same_targets_are_one_node(spark):
     edges = spark.createDataFrame([(f"m{i}", t) for i in range(50) for t in ("A", "B")] + [("x", "A")], "m string, t string")
     got = sorted(tuple(r) for r in G.molecule_classes(edges).collect())
     assert got == [("m0", "A", 2, 50), ("m0", "B", 2, 50), ("x", "A", 1, 1)]
+
+
+def test_steps_of_pagerank_hold_numbers_instead_of_ids(spark, monkeypatch):
+    kept, cut = [], G.cut_lineage
+    monkeypatch.setattr(G, "cut_lineage", lambda df: kept.append(df.schema) or cut(df))
+    edges = spark.createDataFrame([("M1", "T1"), ("M1", "T2"), ("M2", "T2"), ("M3", "T3")], "m string, t string")
+    ranks = {r.target_chembl_id: (r.rank, r.degree) for r in G.pagerank(edges).collect()}
+    assert {t: degree for t, (_, degree) in ranks.items()} == {"T1": 1, "T2": 2, "T3": 1} and abs(ranks["T3"][0] - 1 / 6) < 1e-9
+    steps = [schema for schema in kept if "rank" in schema.names]
+    assert steps and all(schema["t"].dataType.simpleString() == "bigint" for schema in steps)
