@@ -20,8 +20,8 @@ def greedy_cover(groups: DataFrame, hits: DataFrame) -> DataFrame:
     items not yet covered is always picked next, ties to the smaller one.  Items that no member
     covers are left out.
 
-    Picks that cover equally many items don't share any, and follow each other in order.  So all
-    members that are the first choice for each of their items are picked in one round.
+    A member that comes before all others that share an open item with it is sure to be picked with
+    just these items, whatever else is picked before.  So all such members are picked in one round.
     """
     # Of members with the same items only the smallest can ever be picked.
     sets = hits.distinct().groupBy("member").agg(F.array_sort(F.collect_list("item")).alias("items"))
@@ -29,15 +29,10 @@ def greedy_cover(groups: DataFrame, hits: DataFrame) -> DataFrame:
     left = cut_lineage(groups.distinct().join(firsts, "item").select("group", "member", "item"))
     picks = None
     while not left.isEmpty():
-        gains = left.groupBy("group", "member").agg(F.count("*").alias("gain"))
-        most = gains.groupBy("group").agg(F.max("gain").alias("gain"))
-        best = left.join(gains.join(most, ["group", "gain"]), ["group", "member"])
-        first = best.groupBy("group", "item").agg(F.min("member").alias("member"))
-        picked = (
-            first.groupBy("group", "member").agg(F.array_sort(F.collect_list("item")).alias("new_items"))
-            .join(most, "group").where(F.size("new_items") == F.col("gain"))
-        )
-        picked = cut_lineage(picked.select("group", "member", "new_items"))
+        gain = F.count("*").over(Window.partitionBy("group", "member"))
+        first = left.withColumn("place", F.struct((-gain).alias("loss"), "member")).groupBy("group", "item").agg(F.min("place").alias("place"))
+        picked = first.groupBy("group", "place").agg(F.array_sort(F.collect_list("item")).alias("new_items")).where(F.size("new_items") == -F.col("place.loss"))
+        picked = cut_lineage(picked.select("group", "place.member", "new_items"))
         picks = picked if picks is None else picks.unionByName(picked)
         covered = picked.select("group", F.explode("new_items").alias("item"))
         left = cut_lineage(left.join(covered, ["group", "item"], "left_anti").select("group", "member", "item"))

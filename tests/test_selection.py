@@ -38,6 +38,14 @@ def test_cover_equals_picking_one_at_a_time(spark):
     assert {g: plain_cover(items, hits) for g, items in groups.items() if plain_cover(items, hits)} == found
 
 
+def test_members_that_share_nothing_are_picked_at_once(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(selection, "cut_lineage", lambda df: stored.append(df) or df.localCheckpoint())
+    hits = [(f"m{n}", 10 * n + i) for n in range(1, 7) for i in range(n)]
+    got = greedy_cover(spark.createDataFrame([("g", i) for _, i in hits], "group string, item int"), spark.createDataFrame(hits, "member string, item int"))
+    assert [r.member for r in got.orderBy("pick").collect()] == ["m6", "m5", "m4", "m3", "m2", "m1"] and len(stored) == 3
+
+
 def test_nothing_to_cover(spark):
     assert greedy_cover(spark.createDataFrame([], "group string, item int"), spark.createDataFrame([("m", 1)], "member string, item int")).count() == 0
 
