@@ -3,20 +3,20 @@
 Within a target, a value is taken as the molecule's potency plus the assay's shift.  Potencies and
 shifts minimise the squared errors plus the squared shifts.  For given shifts the best potency is a
 plain mean, which leaves one linear equation per assay.  Conjugate gradients solve the equations of
-all targets together.  Each step joins and groups the values of molecules that several assays
-tested; only a handful of sums comes to the driver.
+each target, with a step length of its own.  All targets take their steps together, and those that
+are solved drop out.  Each step joins and groups the values of molecules that several assays tested.
 """
 
 from __future__ import annotations
 
-from math import sqrt
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 
 TARGET, MOLECULE = "target_chembl_id", "molecule_chembl_id"
+# Pairs of numbers for so many assays take less than what Spark broadcasts on its own.
+SMALL = 500_000
 
 
 def assay_shifts(values: DataFrame, tolerance: float = 1e-5) -> DataFrame:
@@ -33,25 +33,30 @@ def assay_shifts(values: DataFrame, tolerance: float = 1e-5) -> DataFrame:
     )
     assays = cut_lineage(sums.withColumn("node", F.monotonically_increasing_id()))
     links = cut_lineage(shared.join(assays.select(TARGET, "assay", "node"), [TARGET, "assay"]).select("molecule", "node"))
-    state = assays.select("node", "n", "scale", F.lit(0.0).alias("shift"), "rest", (F.col("rest") / F.col("scale")).alias("way"))
-    while True:
-        means = links.join(state.select("node", "way"), "node").groupBy("molecule").agg(F.avg("way").alias("mean"))
-        pulled = links.join(means, "molecule").groupBy("node").agg(F.sum("mean").alias("pull"))
-        state = cut_lineage(state.join(pulled, "node").withColumn("change", (1 + F.col("n")) * F.col("way") - F.col("pull")).drop("pull"))
-        s = state.selectExpr(
-            "sum(way * change) as curve", "sum(rest * rest / scale) as size", "sum(rest * change / scale) as mixed", "sum(change * change / scale) as turn",
-            "sum(rest * rest) as error", "sum(rest * change) as gain", "sum(change * change) as loss",
-        ).first()
-        if not s.curve:
-            break
-        step = s.size / s.curve
-        keep = max(0.0, s.size - 2 * step * s.mixed + step * step * s.turn) / s.size
-        rest = F.col("rest") - step * F.col("change")
-        state = state.select("node", "n", "scale", (F.col("shift") + step * F.col("way")).alias("shift"), rest.alias("rest"), (rest / F.col("scale") + keep * F.col("way")).alias("way"))
-        # No eigenvalue of the equations is below 1, so the shifts are at least as close as the rest is small.
-        if sqrt(max(0.0, s.error - 2 * step * s.gain + step * step * s.loss)) <= tolerance:
-            break
-    return assays.select(TARGET, "assay", "node").join(state.select("node", "shift"), "node").drop("node")
+    state = assays.select(TARGET, "node", "n", "scale", F.lit(0.0).alias("shift"), "rest", (F.col("rest") / F.col("scale")).alias("way"))
+    total = lambda term: F.sum(term).over(Window.partitionBy(TARGET))
+    n_open = n_linked = assays.count()
+    solved = assays.select("node", F.lit(0.0).alias("shift")).limit(0)
+    while n_open:
+        ways = state.select("node", "way")
+        met = links.join(F.broadcast(ways) if n_open <= SMALL else ways, "node")
+        pulled = met.select("node", F.avg("way").over(Window.partitionBy("molecule")).alias("mean")).groupBy("node").agg(F.sum("mean").alias("pull"))
+        moved = state.join(pulled, "node").withColumn("change", (1 + F.col("n")) * F.col("way") - F.col("pull"))
+        moved = moved.withColumns({"size": total(F.col("rest") * F.col("rest") / F.col("scale")), "curve": total(F.col("way") * F.col("change"))})
+        moved = moved.withColumn("step", F.coalesce(F.try_divide("size", "curve"), F.lit(0.0)))
+        moved = moved.withColumns({"shift": F.col("shift") + F.col("step") * F.col("way"), "rest": F.col("rest") - F.col("step") * F.col("change")})
+        moved = moved.withColumns({"error": total(F.col("rest") * F.col("rest")), "left": total(F.col("rest") * F.col("rest") / F.col("scale"))})
+        way = F.col("rest") / F.col("scale") + F.coalesce(F.try_divide("left", "size"), F.lit(0.0)) * F.col("way")
+        # No eigenvalue of the equations is below 1, so a target's shifts are at least as close as its rest is small.
+        is_open = (F.col("error") > tolerance * tolerance) & ~F.isnan("error")
+        moved = cut_lineage(moved.select(TARGET, "node", "n", "scale", "shift", "rest", way.alias("way"), is_open.alias("is_open")))
+        before, n_open = n_open, moved.where("is_open").count()
+        if n_open < before:
+            solved = solved.unionByName(moved.where("not is_open").select("node", "shift"))
+        state = moved.where("is_open").drop("is_open")
+        if 0 < n_open <= n_linked / 2:
+            links, n_linked = cut_lineage(links.join(state.select("node"), "node", "left_semi")), n_open
+    return assays.select(TARGET, "assay", "node").join(solved, "node").drop("node")
 
 
 def adjusted_potency(values: DataFrame, tolerance: float = 1e-5) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from bioevidence.operators import assay_shifts
 from bioevidence.operators.assay_shifts import adjusted_potency
 from bioevidence.operators.target_stats import assay_values
 from bioevidence.sources.tables import Tables
@@ -59,3 +60,20 @@ def test_landed_activities(spark, small):
 
 def test_no_values(spark):
     assert adjusted_potency(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_targets_that_are_solved_drop_out(spark, monkeypatch):
+    """A long chain of assays takes many steps, and the simple targets beside it only few."""
+    rows = [("chain", f"m{i}", f"a{i + side}", 5.0 + side * 2 + i % 3) for i in range(12) for side in (0, 1)]
+    rows += [(f"pair{t}", "m", assay, value) for t in range(20) for assay, value in (("a", 5.0 + t / 10), ("b", 6.0))]
+    stored = []
+
+    def cut(df):
+        df = df.localCheckpoint()
+        if "is_open" in df.columns:
+            stored.append(df.count())
+        return df
+
+    monkeypatch.setattr(assay_shifts, "cut_lineage", cut)
+    assert_exact(adjusted_potency(spark.createDataFrame(rows, SCHEMA)), rows)
+    assert stored[0] == 13 + 40 and stored[-1] == 13
