@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import lenient_number
 from ..schemas import TIER_VERY_HIGH
+from ..session import cut_lineage
 from .activities import measured_potency, panel_with_ids
 
 ASSAYS_PER_BLOCK = 200
+PAIRS_PER_TASK = 500_000
 
 
 def tier_counts(silver_rows: DataFrame) -> DataFrame:
@@ -114,21 +118,27 @@ def assay_agreement(activities: DataFrame, block: int = ASSAYS_PER_BLOCK) -> Dat
     An assay's value for a molecule is its best one, so repeated landings change nothing.  Values
     are paired within one target and molecule, never across a whole target.  A molecule that very
     many assays of a target tested has its assays dealt into blocks of about ``block``, and each
-    two blocks are paired on their own.
+    two blocks are paired on their own.  There are as many tasks as the number of pairs asks for,
+    so a task's share doesn't grow with the table.
     """
     pair = ["target_chembl_id", "molecule_chembl_id"]
-    values = assay_values(activities)
-    blocks = values.groupBy(*pair).agg(F.ceil(F.count("*") / block).alias("blocks")).where(F.col("blocks") > 1)
+    values = cut_lineage(assay_values(activities))
+    tested = values.groupBy(*pair).agg(F.count("*").alias("assays"))
+    pairs = tested.agg(F.sum(F.col("assays").cast("double") * F.col("assays") / 2)).first()[0] or 0
+    tasks = max(1, ceil(pairs / PAIRS_PER_TASK))
+    blocks = tested.select(*pair, F.ceil(F.col("assays") / block).alias("blocks")).where(F.col("blocks") > 1)
     dealt = values.join(blocks, pair, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     dealt = dealt.withColumn("own", F.pmod(F.xxhash64("assay"), "blocks"))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     # Both sides say which block meets which, so every two assays meet exactly once.
     a = dealt.select(*pair, F.col("own").alias("block_a"), every.alias("block_b"), F.col("assay").alias("assay_a"), F.col("value").alias("_a"))
     b = dealt.select(*pair, every.alias("block_a"), F.col("own").alias("block_b"), F.col("assay").alias("assay_b"), F.col("value").alias("_b"))
-    gap = F.abs(F.col("_a") - F.col("_b"))
+    meeting, names = [*pair, "block_a", "block_b"], ["target_chembl_id", "assay_a", "assay_b"]
     return (
-        a.join(b, [*pair, "block_a", "block_b"])
+        a.repartition(tasks, *meeting).join(b.repartition(tasks, *meeting), meeting)
         .where(F.col("assay_a") < F.col("assay_b"))
-        .groupBy("target_chembl_id", "assay_a", "assay_b")
-        .agg(F.count(F.lit(1)).alias("n_shared"), F.avg(gap).alias("mean_abs_diff"), F.max(gap).alias("max_abs_diff"))
+        .select(*names, F.abs(F.col("_a") - F.col("_b")).alias("gap"))
+        .repartition(tasks, *names)
+        .groupBy(*names)
+        .agg(F.count(F.lit(1)).alias("n_shared"), F.avg("gap").alias("mean_abs_diff"), F.max("gap").alias("max_abs_diff"))
     )
